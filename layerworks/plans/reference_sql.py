@@ -367,3 +367,10 @@ UPPER_TRIM_SQL = f"SELECT product_name AS raw_product_name, {_upper_trim('produc
 NORMALIZE_EMAIL_SQL = "SELECT email AS raw_email, lower(trim(email, ' ')) AS email FROM (SELECT DISTINCT email FROM customer_feed)"
 PHONE_DIGITS_SQL = "SELECT phone AS raw_phone, regexp_replace(phone, '[^0-9]', '', 'g') AS phone FROM (SELECT DISTINCT phone FROM customer_feed)"
 DEFAULT_COUNTRY_SQL = f"SELECT country AS raw_country, coalesce({_upper_trim('country')}, 'US') AS country FROM (SELECT DISTINCT country FROM customer_feed)"
+STREAMING_QUALITY_COUNTS_SQL = f"""WITH silver_sales AS (SELECT *, CAST(landed_at AS DATE) AS landed_date FROM ({silver_sales_select()}) s
+  POSITIONAL JOIN (SELECT landed_at FROM order_feed) l)
+SELECT landed_date, CAST(count(*) AS BIGINT) AS total_records,
+       CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS negative_amounts,
+       CAST(count(*) FILTER (WHERE quantity <= 0) AS BIGINT) AS zero_quantities,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE greatest(0.0, 1.0 - (count(*) FILTER (WHERE total_amount < 0) + count(*) FILTER (WHERE quantity <= 0)) / count(*)) END AS quality_score
+FROM silver_sales GROUP BY landed_date"""
