@@ -53,7 +53,7 @@ def utc_text(ts: Column) -> Column:
     """An instant as 'yyyy-MM-dd HH:mm:ss.SSSSSS' in UTC, whatever the session time zone."""
     micros = F.unix_micros(ts)
     day_micros = F.pmod(micros, F.lit(_MICROS_PER_DAY))
-    return F.format_string(
+    text = F.format_string(
         "%s %02d:%02d:%02d.%06d",
         utc_date(ts).cast("string"),
         (day_micros / 3_600_000_000).cast("int"),
@@ -61,6 +61,7 @@ def utc_text(ts: Column) -> Column:
         (F.pmod(day_micros, F.lit(60_000_000)) / 1_000_000).cast("int"),
         F.pmod(day_micros, F.lit(1_000_000)).cast("int"),
     )
+    return F.when(ts.isNotNull(), text)
 
 
 def hours_between(later: Column, earlier: Column) -> Column:

@@ -75,21 +75,32 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def data_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes of the data files under a table directory (hidden '_' and '.' entries excluded)."""
+def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(number, bytes) of the data files under a table directory.
+
+    Hidden entries ('_' or '.' names, except 'k=v' partition folders) are excluded, as Spark
+    excludes them when reading.  Only file metadata is listed.
+    """
     fs = _fs(spark, path)
     p = _path(spark, path)
     if not fs.exists(p):
-        return 0
-    total = 0
+        return 0, 0
+    count = total = 0
+    root = str(fs.makeQualified(p).toString())
     files = fs.listFiles(p, True)
     while files.hasNext():
         status = files.next()
-        rel = str(status.getPath().toString())[len(str(fs.makeQualified(p).toString())):]
+        rel = str(status.getPath().toString())[len(root):]
         if any(part.startswith(("_", ".")) and "=" not in part for part in rel.split("/") if part):
             continue
+        count += 1
         total += int(status.getLen())
-    return total
+    return count, total
+
+
+def data_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of the data files under a table directory."""
+    return data_files(spark, path)[1]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
