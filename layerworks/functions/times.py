@@ -16,8 +16,15 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 
 def parse_date(c: Column) -> Column:
-    """A date written strictly as yyyy-MM-dd that exists; anything else gives NULL."""
-    return F.when(c.rlike(_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    """A date written strictly as yyyy-MM-dd that exists; anything else gives NULL.
+
+    The pattern check fixes the layout; Spark's own date cast then checks the calendar.
+    """
+    return F.when(c.rlike(_DATE_PATTERN), c.try_cast("date"))
+
+
+def _int(text: Column) -> Column:
+    return text.try_cast("int")
 
 
 def parse_timestamp(c: Column) -> Column:
@@ -25,23 +32,35 @@ def parse_timestamp(c: Column) -> Column:
 
     Accepted (surrounding spaces ignored): 'yyyy-MM-dd' alone, or followed by ' ' or 'T' and
     'HH:mm:ss' with an optional fraction of up to 6 digits and an optional 'Z' or +HH:mm/-HH:mm.
-    Invalid dates or times and any other text give NULL.  The text is rewritten into one
-    canonical form carrying an explicit offset, so the session time zone plays no part.
+    Invalid dates or times and any other text give NULL.  One pattern check fixes the layout;
+    the instant is then computed from the fields as microseconds since the epoch, so neither
+    the session time zone nor a per-row date formatter is involved.
     """
     t = F.trim(c.cast("string"))
-    day = F.regexp_extract(t, _TIMESTAMP_PATTERN, 1)
-    clock = F.regexp_extract(t, _TIMESTAMP_PATTERN, 2)
-    fraction = F.regexp_extract(t, _TIMESTAMP_PATTERN, 3)
-    offset = F.regexp_extract(t, _TIMESTAMP_PATTERN, 4)
-    canonical = F.concat(
-        day,
-        F.lit(" "),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.lit("."),
-        F.rpad(fraction, 6, "0"),
-        F.when((offset == "") | (offset == "Z"), F.lit("+00:00")).otherwise(offset),
+    day = F.substring(t, 1, 10).try_cast("date")
+    has_clock = F.length(t) > 10
+    hour = F.when(has_clock, _int(F.substring(t, 12, 2))).otherwise(F.lit(0))
+    minute = F.when(has_clock, _int(F.substring(t, 15, 2))).otherwise(F.lit(0))
+    second = F.when(has_clock, _int(F.substring(t, 18, 2))).otherwise(F.lit(0))
+    # What follows the seconds: an optional '.digits', then an optional 'Z' or +HH:mm.
+    rest = F.substring(t, 20, 64)
+    rest_len = F.length(rest)
+    offset_len = (
+        F.when(rest.endswith("Z"), F.lit(1))
+        .when((rest_len >= 6) & F.substring(rest, -6, 1).isin("+", "-"), F.lit(6))
+        .otherwise(F.lit(0))
     )
-    return F.when(t.rlike(_TIMESTAMP_PATTERN), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
+    fraction = F.when(rest.startswith("."), rest.substr(F.lit(2), rest_len - 1 - offset_len)).otherwise(F.lit(""))
+    fraction_micros = _int(F.rpad(fraction, 6, "0"))
+    offset = F.substring(rest, -6, 6)
+    offset_sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(
+        offset_len == 6, offset_sign * (_int(F.substring(offset, 2, 2)) * 60 + _int(F.substring(offset, 5, 2)))
+    ).otherwise(F.lit(0))
+    valid_clock = (hour < 24) & (minute < 60) & (second < 60)
+    seconds = (hour * 3600 + minute * 60 + second).cast("long") - offset_minutes.cast("long") * 60
+    micros = F.unix_date(day).cast("long") * F.lit(_MICROS_PER_DAY) + seconds * F.lit(1_000_000) + fraction_micros.cast("long")
+    return F.when(t.rlike(_TIMESTAMP_PATTERN) & day.isNotNull() & valid_clock, F.timestamp_micros(micros))
 
 
 def utc_date(ts: Column) -> Column:

@@ -33,7 +33,8 @@ def late_order_lines(feed: DataFrame, allowed_delay_hours: float = DEFAULT_ALLOW
     order_time = parse_timestamp(F.col("order_timestamp"))
     rows = feed.select("order_id", "customer_id", order_time.alias("order_timestamp"), "landed_at")
     delay = hours_between(F.col("landed_at"), F.col("order_timestamp"))
-    return rows.where(F.col("order_timestamp").isNotNull() & (delay > F.lit(float(allowed_delay_hours)))).select(
+    # A NULL order time gives a NULL delay, which the filter drops.
+    return rows.where(delay > F.lit(float(allowed_delay_hours))).select(
         "order_id", "customer_id", "order_timestamp", "landed_at", delay.alias("delay_hours")
     )
 

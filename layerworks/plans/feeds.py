@@ -40,6 +40,7 @@ from layerworks.sources.tables import (
     read_table,
     scan_parquet as read_raw,
     sized_write as write_sized,
+    spread_small_input,
 )
 from layerworks.sources.tables import run_time as now
 
@@ -70,7 +71,8 @@ def feed_path(feeds_dir: str, name: str) -> str:
 
 
 def feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
-    return read_raw(spark, feed_path(feeds_dir, name))
+    """A raw feed as stored, spread over the session's cores when its scan cannot split."""
+    return spread_small_input(read_raw(spark, feed_path(feeds_dir, name)))
 
 
 def _feed(spark: SparkSession, feeds_dir: str, name: str, source: str) -> Feed:

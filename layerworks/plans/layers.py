@@ -26,8 +26,14 @@ from layerworks.sources.tables import (
     overwrite_enforce,
     overwrite_evolve,
     read_table,
+    spread_small_input,
 )
 
+
+def _input(spark: SparkSession, lake: Lake, layer: str, name: str) -> DataFrame:
+    """A stored table as the input of a later layer's job."""
+    return spread_small_input(read_table(spark, lake.path(layer, name)))
+
 LAYER_ORDER = ("bronze", "silver", "gold", "quality")
 CUSTOMERS = "customers"
 SALES = "sales"
@@ -75,9 +81,7 @@ def bronze_job(spark: SparkSession, lake: Lake, customers: Feed, orders: Feed, r
     settings = settings or Settings()
     ingest(lake, CUSTOMERS, customers, run_time)
     ingest(lake, SALES, orders, run_time)
-    checks = q.union_all(
-        [q.validate_bronze(read_table(spark, lake.path("bronze", t)), t) for t in (CUSTOMERS, SALES)]
-    )
+    checks = q.union_all([q.validate_bronze(_input(spark, lake, "bronze", t), t) for t in (CUSTOMERS, SALES)])
     stored = _store_quality(spark, lake, "bronze_validation", checks)
     for t in (CUSTOMERS, SALES):
         optimize_bronze_table(spark, lake.path("bronze", t), settings.target_file_bytes)
@@ -87,17 +91,17 @@ def bronze_job(spark: SparkSession, lake: Lake, customers: Feed, orders: Feed, r
 def silver_customers_build(spark: SparkSession, lake: Lake, run_time: datetime) -> tuple[DataFrame, DataFrame]:
     """Rebuild silver customers from bronze; returns (stored table, its profile)."""
     path = lake.path("silver", CUSTOMERS)
-    overwrite_evolve(clean_customers(read_table(spark, lake.path("bronze", CUSTOMERS)), run_time), path)
+    overwrite_evolve(clean_customers(_input(spark, lake, "bronze", CUSTOMERS), run_time), path)
     table = read_table(spark, path)
-    return table, _store_quality(spark, lake, "silver_customers_profile", q.validate_generic(table))
+    return table, _store_quality(spark, lake, "silver_customers_profile", q.validate_generic(spread_small_input(table)))
 
 
 def silver_sales_build(spark: SparkSession, lake: Lake, run_time: datetime) -> tuple[DataFrame, DataFrame]:
     """Rebuild silver sales from bronze; returns (stored table, its sales-rule check)."""
     path = lake.path("silver", SALES)
-    overwrite_evolve(clean_sales(read_table(spark, lake.path("bronze", SALES)), run_time), path)
+    overwrite_evolve(clean_sales(_input(spark, lake, "bronze", SALES), run_time), path)
     table = read_table(spark, path)
-    return table, _store_quality(spark, lake, "silver_sales_check", q.validate_sales(table))
+    return table, _store_quality(spark, lake, "silver_sales_check", q.validate_sales(spread_small_input(table)))
 
 
 def silver_layer(spark: SparkSession, lake: Lake, run_time: datetime, settings: Settings | None = None) -> None:
@@ -110,14 +114,14 @@ def silver_layer(spark: SparkSession, lake: Lake, run_time: datetime, settings:
 
 def gold_customer_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     path = lake.path("gold", CUSTOMER_SUMMARY)
-    summary = customer_summary(read_table(spark, lake.path("silver", CUSTOMERS)), read_table(spark, lake.path("silver", SALES)))
+    summary = customer_summary(_input(spark, lake, "silver", CUSTOMERS), _input(spark, lake, "silver", SALES))
     overwrite_enforce(summary, path)
     return read_table(spark, path)
 
 
 def gold_product_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     path = lake.path("gold", PRODUCT_SUMMARY)
-    overwrite_enforce(product_summary(read_table(spark, lake.path("silver", SALES))), path)
+    overwrite_enforce(product_summary(_input(spark, lake, "silver", SALES)), path)
     return read_table(spark, path)
 
 
@@ -138,7 +142,7 @@ LAKE_TABLES = (
 
 def quality_layer(spark: SparkSession, lake: Lake, run_time: datetime, tables: Sequence[tuple[str, str]] = LAKE_TABLES) -> DataFrame:
     """Score every stored table with its layer's check; the report is stored and returned."""
-    frames = [(layer, name, read_table(spark, lake.path(layer, name))) for layer, name in tables]
+    frames = [(layer, name, _input(spark, lake, layer, name)) for layer, name in tables]
     report = q.quality_report(spark, frames, run_time=run_time)
     path = lake.path("quality", REPORT)
     overwrite_evolve(report, path)

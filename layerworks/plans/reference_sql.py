@@ -5,7 +5,7 @@ names (``customer_feed``, ``order_feed``, ...).  The rules are written directly
 definitions (join first, then aggregate; count NULLs column by column), independently of the
 Spark plans, so comparing the two checks the plans.  Jobs whose output carries the run time
 (lineage columns) have no constant here.  DuckDB differs from Spark in a few functions, so:
-``upper`` maps 'ß' to 'ẞ' (replaced by 'SS' below), ``trim`` needs an explicit ' ',
+``upper`` maps 'ß' to 'ẞ' (so 'ß' is replaced by 'SS' first), ``trim`` needs an explicit ' ',
 ``regexp_replace`` needs the 'g' flag, casts to integer round (``trunc`` first) and sums of
 integers are HUGEINT (cast to BIGINT).
 """
@@ -49,7 +49,7 @@ PRODUCT_SUMMARY_COLUMNS = (
 
 
 def _upper_trim(c: str) -> str:
-    return f"trim(replace(upper({c}), 'ẞ', 'SS'), ' ')"
+    return f"trim(upper(replace({c}, 'ß', 'SS')), ' ')"
 
 
 def _num(c: str) -> str:

@@ -27,7 +27,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import MapType, StructField, StructType
 
 from layerworks.sources import fs
 
@@ -135,6 +135,26 @@ def merged_schema(old: StructType | None, new: StructType, allow_new: bool = Tru
 # ---------------------------------------------------------------------------------- reads
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan cannot be split that far.
+
+    Spark splits a Parquet scan by row group, so a dataset landed as one large row group is
+    read, cleaned and aggregated by a single task.  When the scan yields fewer partitions than
+    the session's default parallelism, a round-robin repartition to that parallelism lets the
+    downstream narrow work (parsing, cleaning, partial aggregation) use every core.  Inputs
+    large enough to split (the normal case on a cluster) are returned unchanged, so the
+    extra shuffle only ever moves a small input.  Rows go by a hash of their values, which is
+    deterministic when a task is retried and needs no sort, unlike a round-robin repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    hashable = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, MapType)]
+    if not hashable:
+        return df.repartition(cores)
+    return df.repartition(cores, F.xxhash64(*hashable))
+
+
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw Parquet dataset with the schema stored in its files; no value is changed."""
     return spark.read.parquet(path)
