@@ -10,6 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from layerworks.plans.layers import DATALAKE_SOURCE, LAYER_ORDER, S3_SOURCE, Feed, LayerFailed, Settings, medallion_run
@@ -34,7 +35,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     customers_path = f"{args.feeds.rstrip('/')}/{args.customer_feed}"
     orders_path = f"{args.feeds.rstrip('/')}/{args.order_feed}"
     try:
-        result = medallion_run(
+        rows = medallion_run(
             spark,
             Lake(args.lake),
             Feed(scan_parquet(spark, customers_path), customers_path, S3_SOURCE),
@@ -42,11 +43,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             run_time(),
             layers,
             Settings(target_file_bytes=args.target_file_mb * 1024 * 1024),
-        )
-    except (LayerFailed, ValueError) as exc:
+        ).collect()
+    except (LayerFailed, ValueError, AnalysisException) as exc:
         print(f"error: {exc}", file=sys.stderr)
         return 1
-    for row in result.collect():
+    for row in rows:
         print(row.asDict())
     return 0
 

@@ -70,13 +70,18 @@ def feed_path(feeds_dir: str, name: str) -> str:
     return f"{feeds_dir.rstrip('/')}/{name}.parquet"
 
 
-def feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
-    """A raw feed as stored, spread over the session's cores when its scan cannot split."""
-    return spread_small_input(read_raw(spark, feed_path(feeds_dir, name)))
+def feed(spark: SparkSession, feeds_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A raw feed as stored.
+
+    ``spread`` is for jobs with heavy per-row work (ingest, cleaning, time parsing): the rows
+    are spread over the session's cores when the scan cannot be split that far.
+    """
+    raw = read_raw(spark, feed_path(feeds_dir, name))
+    return spread_small_input(raw) if spread else raw
 
 
 def _feed(spark: SparkSession, feeds_dir: str, name: str, source: str) -> Feed:
-    return Feed(feed(spark, feeds_dir, name), feed_path(feeds_dir, name), source)
+    return Feed(feed(spark, feeds_dir, name, spread=True), feed_path(feeds_dir, name), source)
 
 
 def customers_feed(spark, feeds_dir) -> Feed:
@@ -89,7 +94,7 @@ def orders_feed(spark, feeds_dir) -> Feed:
 
 def _bronze(spark, feeds_dir, name, source, t) -> DataFrame:
     """A feed with bronze lineage, not written (the rows an ingest would append)."""
-    return ingestion_lineage(feed(spark, feeds_dir, name), t, source, feed_path(feeds_dir, name))
+    return ingestion_lineage(feed(spark, feeds_dir, name, spread=True), t, source, feed_path(feeds_dir, name))
 
 
 def _silver_customers(spark, feeds_dir, t0=None, t=None) -> DataFrame:
@@ -542,7 +547,7 @@ def schema_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def late_order_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return landing.late_order_lines(feed(spark, feeds_dir, ORDER_FEED))
+    return landing.late_order_lines(feed(spark, feeds_dir, ORDER_FEED, spread=True))
 
 
 def ingest_file_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:

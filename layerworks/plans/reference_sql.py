@@ -69,9 +69,9 @@ def _timestamp(c: str) -> str:
     return f"CASE WHEN regexp_full_match({t}, '{TIMESTAMP}') THEN TRY_CAST({canonical} AS TIMESTAMPTZ) END"
 
 
-def silver_sales_select(source: str = "order_feed") -> str:
+def silver_sales_select(source: str = "order_feed", extra: str = "") -> str:
     return f"""
-SELECT
+SELECT{extra}
   CAST(order_id AS VARCHAR) AS order_id,
   CAST(customer_id AS VARCHAR) AS customer_id,
   {_upper_trim('product_name')} AS product_name,
@@ -367,8 +367,7 @@ UPPER_TRIM_SQL = f"SELECT product_name AS raw_product_name, {_upper_trim('produc
 NORMALIZE_EMAIL_SQL = "SELECT email AS raw_email, lower(trim(email, ' ')) AS email FROM (SELECT DISTINCT email FROM customer_feed)"
 PHONE_DIGITS_SQL = "SELECT phone AS raw_phone, regexp_replace(phone, '[^0-9]', '', 'g') AS phone FROM (SELECT DISTINCT phone FROM customer_feed)"
 DEFAULT_COUNTRY_SQL = f"SELECT country AS raw_country, coalesce({_upper_trim('country')}, 'US') AS country FROM (SELECT DISTINCT country FROM customer_feed)"
-STREAMING_QUALITY_COUNTS_SQL = f"""WITH silver_sales AS (SELECT *, CAST(landed_at AS DATE) AS landed_date FROM ({silver_sales_select()}) s
-  POSITIONAL JOIN (SELECT landed_at FROM order_feed) l)
+STREAMING_QUALITY_COUNTS_SQL = f"""WITH silver_sales AS ({silver_sales_select(extra=" CAST(landed_at AS DATE) AS landed_date,")})
 SELECT landed_date, CAST(count(*) AS BIGINT) AS total_records,
        CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS negative_amounts,
        CAST(count(*) FILTER (WHERE quantity <= 0) AS BIGINT) AS zero_quantities,

@@ -27,7 +27,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from layerworks.sources import fs
 
@@ -143,16 +143,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     the session's default parallelism, a round-robin repartition to that parallelism lets the
     downstream narrow work (parsing, cleaning, partial aggregation) use every core.  Inputs
     large enough to split (the normal case on a cluster) are returned unchanged, so the
-    extra shuffle only ever moves a small input.  Rows go by a hash of their values, which is
-    deterministic when a task is retried and needs no sort, unlike a round-robin repartition.
+    extra shuffle only ever moves a small input.  The repartition is round-robin: it refers
+    to no column, so columns a job does not use are still pruned from the scan, and no key
+    can concentrate rows in one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    hashable = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, MapType)]
-    if not hashable:
-        return df.repartition(cores)
-    return df.repartition(cores, F.xxhash64(*hashable))
+    return df.repartition(cores)
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
