@@ -22,10 +22,10 @@ import json
 import math
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -200,10 +200,11 @@ def _micros_timestamps(spark: SparkSession) -> Iterator[None]:
 
 @dataclass
 class WriteResult:
-    """What a write reports: the table location and the number of rows written."""
+    """What a write reports: the table location, the rows written and any observed metrics."""
 
     path: str
     rows: int
+    metrics: dict = field(default_factory=dict)
 
 
 def _write_files(
@@ -212,10 +213,12 @@ def _write_files(
     mode: str,
     partition_by: Sequence[str] = (),
     max_records_per_file: int | None = None,
-) -> int:
-    """Write the frame's files, counting rows in the same job (no second pass)."""
+    observe: Sequence[Column] = (),
+) -> dict:
+    """Write the frame's files; rows (and any ``observe`` aggregates) are computed by the same
+    job, as the last step before the write, so nothing is read twice or counted twice."""
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"), *observe)
     writer = counted.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -223,7 +226,7 @@ def _write_files(
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     with _micros_timestamps(df.sparkSession):
         writer.parquet(path)
-    return int(obs.get.get("rows", 0))
+    return dict(obs.get)
 
 
 def append_evolve(df: DataFrame, path: str, max_records_per_file: int | None = None) -> WriteResult:
@@ -234,8 +237,8 @@ def append_evolve(df: DataFrame, path: str, max_records_per_file: int | None = N
         old = spark.read.option("mergeSchema", "true").parquet(path).schema
     schema = merged_schema(old, df.schema)
     _save_schema(spark, path, schema)
-    rows = _write_files(df, path, "append", max_records_per_file=max_records_per_file)
-    return WriteResult(path, rows)
+    metrics = _write_files(df, path, "append", max_records_per_file=max_records_per_file)
+    return WriteResult(path, int(metrics.get("rows", 0)), metrics)
 
 
 def retire_dir(path: str, when: datetime) -> str:
@@ -250,6 +253,7 @@ def _staged_replace(
     prepare=None,
     partition_by: Sequence[str] = (),
     max_records_per_file: int | None = None,
+    observe: Sequence[Column] = (),
 ) -> WriteResult:
     """Write the rows to a staging folder, then swap it in place of the live table.
 
@@ -267,8 +271,13 @@ def _staged_replace(
         )
         if prepare is not None:
             out = prepare(out)
-        rows = _write_files(
-            out, staging, "errorifexists", partition_by=partition_by, max_records_per_file=max_records_per_file
+        metrics = _write_files(
+            out,
+            staging,
+            "errorifexists",
+            partition_by=partition_by,
+            max_records_per_file=max_records_per_file,
+            observe=observe,
         )
         _save_schema(spark, staging, schema)
     except Exception:
@@ -277,7 +286,7 @@ def _staged_replace(
     if fs.exists(spark, path):
         fs.rename(spark, path, retire_dir(path, run_time()))
     fs.rename(spark, staging, path)
-    return WriteResult(path, rows)
+    return WriteResult(path, int(metrics.get("rows", 0)), metrics)
 
 
 def _declared(spark: SparkSession, path: str) -> StructType | None:
