@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layerworks.functions.times import hours_between
-from layerworks.operators.quality import business_names, duplicate_groups, null_count_columns, union_all
+from layerworks.operators.quality import business_names, null_count_columns, union_all
 
 DEFAULT_NULL_LIMIT = 0.1
 DEFAULT_DUPLICATE_LIMIT = 0.05
@@ -140,17 +140,3 @@ def schema_verdict(df: DataFrame, expected_schema: StructType | None) -> str:
     wanted = {f.name: f.dataType for f in expected_schema.fields}
     return "PASS" if actual == wanted else "FAIL"
 
-
-def gate_union(frames: Sequence[DataFrame]) -> DataFrame:
-    return union_all(list(frames))
-
-
-__all__ = [
-    "duplicate_groups",
-    "duplicate_rate_gate",
-    "freshness_check",
-    "null_rate_gate",
-    "schema_check",
-    "schema_verdict",
-    "score_gate",
-]

@@ -20,12 +20,8 @@ from layerworks.operators import quality as q
 from layerworks.operators.cleaning import clean_customers, clean_sales
 from layerworks.operators.lineage import business_columns as keep_business
 from layerworks.operators.lineage import ingestion_lineage, processing_lineage
-from layerworks.operators.maintenance import (
-    BRONZE_CLUSTER_COLUMNS,
-    column_statistics as column_stats,
-    optimize_table,
-    zorder_table as zorder,
-)
+from layerworks.operators.maintenance import BRONZE_CLUSTER_COLUMNS, optimize_table
+from layerworks.operators.maintenance import zorder_table as zorder
 from layerworks.operators.marts import customer_sales_join as pair_customers_sales
 from layerworks.operators.marts import merge_tables, unmatched_sales as lost_sales
 from layerworks.plans import layers

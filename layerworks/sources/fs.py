@@ -102,6 +102,3 @@ def data_bytes(spark: SparkSession, path: str) -> int:
     """Bytes of the data files under a table directory."""
     return data_files(spark, path)[1]
 
-
-def qualified(spark: SparkSession, path: str) -> str:
-    return str(_fs(spark, path).makeQualified(_path(spark, path)).toString())
