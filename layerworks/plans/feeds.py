@@ -21,6 +21,7 @@ from layerworks.operators.cleaning import clean_customers, clean_sales
 from layerworks.operators.lineage import business_columns as keep_business
 from layerworks.operators.lineage import ingestion_lineage, processing_lineage
 from layerworks.operators.maintenance import BRONZE_CLUSTER_COLUMNS, optimize_table
+from layerworks.operators.maintenance import compact_table as compact_if_fragmented
 from layerworks.operators.maintenance import zorder_table as zorder
 from layerworks.operators.marts import customer_sales_join as pair_customers_sales
 from layerworks.operators.marts import merge_tables, unmatched_sales as lost_sales
@@ -222,7 +223,9 @@ def sized_write(spark: SparkSession, feeds_dir: str) -> DataFrame:
     from layerworks.sources import fs
 
     source_bytes = fs.data_bytes(spark, feed_path(feeds_dir, ORDER_FEED))
-    write_sized(_silver_sales(spark, feeds_dir), path, target_bytes=4 * 1024 * 1024, estimated_bytes=source_bytes * 2)
+    target = 4 * 1024 * 1024
+    write_sized(_silver_sales(spark, feeds_dir), path, target_bytes=target, estimated_bytes=source_bytes * 2)
+    compact_if_fragmented(spark, path, target)
     return read_table(spark, path)
 
 
@@ -395,13 +398,21 @@ def medallion_rerun(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def _built_tables(spark: SparkSession, feeds_dir: str) -> list[tuple[str, str, DataFrame]]:
     """The six lake tables, all built in one run from the customer and order feeds."""
-    lake, _ = _silver_lake(spark, feeds_dir)
-    layers.gold_layer(spark, lake)
+    lake, _ = _built_lake(spark, feeds_dir)
     return [(layer, name, read_table(spark, lake.path(layer, name))) for layer, name in layers.LAKE_TABLES]
 
 
+def _built_lake(spark: SparkSession, feeds_dir: str) -> tuple[Lake, datetime]:
+    """A lake with the six tables, all built in one run from the customer and order feeds."""
+    lake, t = _silver_lake(spark, feeds_dir)
+    layers.gold_layer(spark, lake)
+    return lake, t
+
+
 def quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    report = q.quality_report(spark, _built_tables(spark, feeds_dir), run_time=now())
+    """The stored quality report over the six tables of one run."""
+    lake, t = _built_lake(spark, feeds_dir)
+    report = layers.quality_layer(spark, lake, t)
     return report.select("layer", "table_name", "total_records", "quality_score", "overall_score")
 
 

@@ -7,6 +7,7 @@ a run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -34,6 +35,8 @@ def _input(spark: SparkSession, lake: Lake, layer: str, name: str) -> DataFrame:
     """A stored table as the input of a later layer's job."""
     return spread_small_input(read_table(spark, lake.path(layer, name)))
 
+log = logging.getLogger("layerworks")
+
 LAYER_ORDER = ("bronze", "silver", "gold", "quality")
 CUSTOMERS = "customers"
 SALES = "sales"
@@ -65,7 +68,8 @@ def ingest(lake: Lake, table: str, feed: Feed, run_time: datetime) -> DataFrame:
     """Append a stamped feed batch to a bronze table; returns this run's rows, read back."""
     spark = feed.frame.sparkSession
     path = lake.path("bronze", table)
-    append_evolve(ingestion_lineage(feed.frame, run_time, feed.source, feed.location), path)
+    written = append_evolve(ingestion_lineage(feed.frame, run_time, feed.source, feed.location), path)
+    log.info("bronze %s: appended %d rows from %s", table, written.rows, feed.location)
     stamp = F.lit(run_time).cast("timestamp")
     return read_table(spark, path).where(F.col("_ingestion_timestamp") == stamp)
 
@@ -91,7 +95,8 @@ def bronze_job(spark: SparkSession, lake: Lake, customers: Feed, orders: Feed, r
 def silver_customers_build(spark: SparkSession, lake: Lake, run_time: datetime) -> tuple[DataFrame, DataFrame]:
     """Rebuild silver customers from bronze; returns (stored table, its profile)."""
     path = lake.path("silver", CUSTOMERS)
-    overwrite_evolve(clean_customers(_input(spark, lake, "bronze", CUSTOMERS), run_time), path)
+    written = overwrite_evolve(clean_customers(_input(spark, lake, "bronze", CUSTOMERS), run_time), path)
+    log.info("silver %s: wrote %d rows", CUSTOMERS, written.rows)
     table = read_table(spark, path)
     return table, _store_quality(spark, lake, "silver_customers_profile", q.validate_generic(spread_small_input(table)))
 
@@ -99,7 +104,8 @@ def silver_customers_build(spark: SparkSession, lake: Lake, run_time: datetime)
 def silver_sales_build(spark: SparkSession, lake: Lake, run_time: datetime) -> tuple[DataFrame, DataFrame]:
     """Rebuild silver sales from bronze; returns (stored table, its sales-rule check)."""
     path = lake.path("silver", SALES)
-    overwrite_evolve(clean_sales(_input(spark, lake, "bronze", SALES), run_time), path)
+    written = overwrite_evolve(clean_sales(_input(spark, lake, "bronze", SALES), run_time), path)
+    log.info("silver %s: wrote %d rows", SALES, written.rows)
     table = read_table(spark, path)
     return table, _store_quality(spark, lake, "silver_sales_check", q.validate_sales(spread_small_input(table)))
 
@@ -115,13 +121,15 @@ def silver_layer(spark: SparkSession, lake: Lake, run_time: datetime, settings:
 def gold_customer_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     path = lake.path("gold", CUSTOMER_SUMMARY)
     summary = customer_summary(_input(spark, lake, "silver", CUSTOMERS), _input(spark, lake, "silver", SALES))
-    overwrite_enforce(summary, path)
+    written = overwrite_enforce(summary, path)
+    log.info("gold %s: wrote %d rows", CUSTOMER_SUMMARY, written.rows)
     return read_table(spark, path)
 
 
 def gold_product_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     path = lake.path("gold", PRODUCT_SUMMARY)
-    overwrite_enforce(product_summary(_input(spark, lake, "silver", SALES)), path)
+    written = overwrite_enforce(product_summary(_input(spark, lake, "silver", SALES)), path)
+    log.info("gold %s: wrote %d rows", PRODUCT_SUMMARY, written.rows)
     return read_table(spark, path)
 
 
