@@ -90,3 +90,40 @@ def layer_reconciliation(entities: Mapping[str, tuple[DataFrame, DataFrame, Data
         )
 
     return union_all([one(n, *frames) for n, frames in entities.items()])
+
+
+def latest_versions(
+    df: DataFrame,
+    key: str = "customer_id",
+    columns: Sequence[str] = CUSTOMER_RECORD_COLUMNS[1:] + ("source_path",),
+    time_column: str = "landed_at",
+) -> DataFrame:
+    """The newest version of each key by landing time, with how many versions arrived.
+
+    Rows with a NULL key are left out (they cannot be told apart).  Among rows landed at the
+    same instant the greatest values win, NULL below any value, so the pick is deterministic.
+    Written as ``max_by`` in a grouped aggregate: partial aggregation keeps one candidate per
+    key and task before the shuffle, so a key with very many versions never gathers its rows
+    in one task (a window over the key would).
+    """
+    order = F.struct(
+        F.col(time_column),
+        *[x for c in columns for x in (F.col(f"`{c}`").isNotNull(), F.col(f"`{c}`").cast("string"))],
+    )
+    value = F.struct(*[F.col(f"`{c}`").alias(c) for c in columns], F.col(time_column).alias(time_column))
+    picked = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.max_by(value, order).alias("_latest"),
+            F.count(F.lit(1)).alias("versions"),
+            F.min(time_column).alias("first_landed"),
+        )
+    )
+    return picked.select(
+        key,
+        *[F.col(f"_latest.`{c}`").alias(c) for c in columns],
+        F.col(f"_latest.{time_column}").alias(time_column),
+        "versions",
+        "first_landed",
+    )

@@ -565,6 +565,11 @@ def duplicate_rows_detail(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return landing.duplicate_rows_detail(feed(spark, feeds_dir, CUSTOMER_FEED))
 
 
+def latest_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The newest landed version of each customer id, with its version count."""
+    return landing.latest_versions(feed(spark, feeds_dir, CUSTOMER_FEED))
+
+
 def layer_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
     lake = Lake.fresh(spark)
     t = now()

@@ -373,3 +373,12 @@ SELECT landed_date, CAST(count(*) AS BIGINT) AS total_records,
        CAST(count(*) FILTER (WHERE quantity <= 0) AS BIGINT) AS zero_quantities,
        CASE WHEN count(*) = 0 THEN 0.0 ELSE greatest(0.0, 1.0 - (count(*) FILTER (WHERE total_amount < 0) + count(*) FILTER (WHERE quantity <= 0)) / count(*)) END AS quality_score
 FROM silver_sales GROUP BY landed_date"""
+
+_LATEST_ORDER = "(first_name IS NOT NULL) DESC, first_name DESC, (last_name IS NOT NULL) DESC, last_name DESC, (email IS NOT NULL) DESC, email DESC, (phone IS NOT NULL) DESC, phone DESC, (address IS NOT NULL) DESC, address DESC, (city IS NOT NULL) DESC, city DESC, (state IS NOT NULL) DESC, state DESC, (zip_code IS NOT NULL) DESC, zip_code DESC, (country IS NOT NULL) DESC, country DESC, (source_path IS NOT NULL) DESC, source_path DESC"
+LATEST_CUSTOMERS_SQL = f"""
+SELECT customer_id, first_name, last_name, email, phone, address, city, state, zip_code, country, source_path, landed_at, versions, first_landed FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY landed_at DESC, {_LATEST_ORDER}) AS rn,
+         count(*) OVER (PARTITION BY customer_id) AS versions,
+         min(landed_at) OVER (PARTITION BY customer_id) AS first_landed
+  FROM customer_feed WHERE customer_id IS NOT NULL) t
+WHERE rn = 1"""

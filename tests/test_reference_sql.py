@@ -42,6 +42,7 @@ CASES = {
     "ingest_file_counts": (feeds.ingest_file_counts, ref.INGEST_FILE_COUNTS_SQL),
     "duplicate_rows_detail": (feeds.duplicate_rows_detail, ref.DUPLICATE_ROWS_DETAIL_SQL),
     "layer_reconciliation": (feeds.layer_reconciliation, ref.LAYER_RECONCILIATION_SQL),
+    "latest_customers": (feeds.latest_customers, ref.LATEST_CUSTOMERS_SQL),
     "bronze_table_info": (feeds.bronze_table_info, ref.BRONZE_TABLE_INFO_SQL),
     "silver_table_stats": (feeds.silver_table_stats, ref.SILVER_TABLE_STATS_SQL),
     "small_file_report": (feeds.small_file_report, ref.SMALL_FILE_REPORT_SQL),
