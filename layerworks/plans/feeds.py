@@ -530,10 +530,17 @@ def duplicate_rate_gate(spark: SparkSession, feeds_dir: str) -> DataFrame:
     )
 
 
+def _instant(micros: int) -> datetime:
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def _latest_landing(spark: SparkSession, feeds_dir: str) -> datetime:
-    """The newest landing time over all feeds: the moment the data describes."""
-    newest = q.union_all([feed(spark, feeds_dir, n).select("landed_at") for n in FEEDS]).agg(F.max("landed_at")).first()[0]
-    return newest.replace(tzinfo=timezone.utc) if newest.tzinfo is None else newest
+    """The newest landing time over all feeds: the moment the data describes.
+
+    Fetched as epoch microseconds, so the driver's local time zone plays no part.
+    """
+    landings = q.union_all([feed(spark, feeds_dir, n).select("landed_at") for n in FEEDS])
+    return _instant(landings.agg(F.unix_micros(F.max("landed_at"))).first()[0])
 
 
 def freshness_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -601,8 +608,7 @@ def small_file_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def _listing_as_of(spark: SparkSession, feeds_dir: str) -> datetime:
     """The newest event in the listing (a modification or a retirement)."""
     files = feed(spark, feeds_dir, LAKE_FILES)
-    newest = files.agg(F.greatest(F.max("modified_at"), F.max("retired_at"))).first()[0]
-    return newest.replace(tzinfo=timezone.utc) if newest.tzinfo is None else newest
+    return _instant(files.agg(F.unix_micros(F.greatest(F.max("modified_at"), F.max("retired_at")))).first()[0])
 
 
 def vacuum_table(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -122,3 +122,34 @@ def test_typed_orders_land_in_their_own_table(spark):
     out = feeds.bronze_ingest_typed_orders(spark, _dir())
     assert dict(out.dtypes)["order_id"] == "double"
     assert out.count() == spark.read.parquet(os.path.join(_dir(), "order_feed_typed.parquet")).count()
+
+
+def test_late_order_lines_on_a_stream_equals_batch(spark, scratch_dir):
+    import datetime as dt
+
+    from layerworks.operators.landing import late_order_lines
+
+    # Made-up order lines: on time, two days late, unreadable time, offset time.
+    rows = [
+        (1, 7, "2024-03-01 10:00:00", dt.datetime(2024, 3, 1, 12, 0)),
+        (2, 7, "2024-03-01 10:00:00", dt.datetime(2024, 3, 3, 10, 0)),
+        (3, None, "junk", dt.datetime(2024, 3, 9, 0, 0)),
+        (4, 8, "2024-03-01T10:00:00+02:00", dt.datetime(2024, 3, 2, 8, 30)),
+    ]
+    schema = "order_id bigint, customer_id bigint, order_timestamp string, landed_at timestamp"
+    landing = os.path.join(scratch_dir, "landing")
+    spark.createDataFrame(rows, schema).write.parquet(landing)
+    stream = spark.readStream.schema(schema).parquet(landing)
+    q = (
+        late_order_lines(stream)
+        .writeStream.format("memory")
+        .queryName("late_lines_check")
+        .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    streamed = sorted(tuple(r) for r in spark.table("late_lines_check").collect())
+    batch = sorted(tuple(r) for r in late_order_lines(spark.read.parquet(landing)).collect())
+    assert streamed == batch
+    assert [(r[0], r[4]) for r in batch] == [(2, 48.0), (4, 24.5)]
