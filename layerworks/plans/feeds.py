@@ -217,14 +217,17 @@ def partitioned_write(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def sized_write(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Silver sales written in well-sized files, read back."""
-    lake = Lake.fresh(spark)
-    path = lake.path("silver", layers.SALES)
+    """Silver sales written in files near 256 KiB (estimated from the feed's bytes), read back.
+
+    Rows are dealt round-robin over the files, so the hot customer spreads over all of them.
+    """
     from layerworks.sources import fs
 
+    lake = Lake.fresh(spark)
+    path = lake.path("silver", layers.SALES)
+    target = 256 * 1024
     source_bytes = fs.data_bytes(spark, feed_path(feeds_dir, ORDER_FEED))
-    target = 4 * 1024 * 1024
-    write_sized(_silver_sales(spark, feeds_dir), path, target_bytes=target, estimated_bytes=source_bytes * 2)
+    write_sized(_silver_sales(spark, feeds_dir), path, target_bytes=target, estimated_bytes=source_bytes)
     compact_if_fragmented(spark, path, target)
     return read_table(spark, path)
 

@@ -153,3 +153,14 @@ def test_late_order_lines_on_a_stream_equals_batch(spark, scratch_dir):
     batch = sorted(tuple(r) for r in late_order_lines(spark.read.parquet(landing)).collect())
     assert streamed == batch
     assert [(r[0], r[4]) for r in batch] == [(2, 48.0), (4, 24.5)]
+
+
+def test_sized_write_spreads_the_hottest_customer(spark):
+    from pyspark.sql import functions as F
+
+    folder = _dir("sf0.01") if os.path.isdir(os.path.join(data_root(), "sf0.01")) else _dir()
+    out = feeds.sized_write(spark, folder)
+    hottest = out.groupBy("customer_id").count().orderBy(F.desc("count")).first()["customer_id"]
+    files = out.where(F.col("customer_id") == hottest).select(F.input_file_name()).distinct().count()
+    assert len(out.inputFiles()) > 1 and files > 1
+    assert out.count() == spark.read.parquet(os.path.join(folder, "order_feed.parquet")).count()
