@@ -73,12 +73,13 @@ def _collisions(bands: int):
     """Places of paragraphs by band; a band met before in the task names its first place."""
 
     def flush(parts: list[tuple]) -> pa.RecordBatch:
-        doc, at = np.tile(np.concatenate([p[0] for p in parts]), bands), np.tile(np.concatenate([p[1] for p in parts]), bands)
-        band = np.concatenate([p[2][b] for b in range(bands) for p in parts]).view(np.int64)
-        order = np.lexsort((at, doc, band))
-        band, doc, at = band[order], doc[order], at[order]
-        new = np.concatenate(([True], band[1:] != band[:-1]))
-        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        doc, at = (np.repeat(np.concatenate([p[i] for p in parts]), bands) for i in (0, 1))
+        band = np.concatenate([p[2] for p in parts], axis=1).T.ravel().view(np.int64)
+        order = np.argsort(band, kind="stable")
+        new = np.ones(len(band), dtype=bool)
+        new[order[1:]] = band[order[1:]] != band[order[:-1]]
+        first = np.empty(len(band), dtype=np.int64)
+        first[order] = order[np.flatnonzero(new[order])][np.cumsum(new[order]) - 1]
         columns = [
             pa.array(np.where(new, band, mix((doc + at).view(np.uint64)).view(np.int64))),
             pa.array(doc),
@@ -152,9 +153,10 @@ def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 pa.array((end - begin).astype(np.int32)),
                 pa.array(letters[words.starts[begin]] - offset),
                 pa.array(letters[words.ends[end - 1]] - offset),
+                pa.array([int(mix(x.sum(keepdims=True).view(np.uint64))[0]) >> 1 for x in sets], pa.int64()),
                 pa.array(sets, pa.list_(pa.int64())),
             ],
-            ["doc", "at", "words", "start", "end", "grams"],
+            ["doc", "at", "words", "start", "end", "class", "grams"],
         )
 
 
@@ -170,31 +172,30 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     )
     places = links.select("doc", "at").unionByName(links.select(F.col("first_doc").alias("doc"), F.col("first_at").alias("at")))
     wanted = places.distinct().groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list("at").alias("places"))
-    node = F.xxhash64("doc", "at")
     sets = checkpointed(
         docs.join(wanted, "doc_id")
         .select("doc_id", "text", "places")
-        .mapInArrow(_paragraph_sets, "doc bigint, at int, words int, start bigint, end bigint, grams array<bigint>")
-        .withColumn("node", node)
+        .mapInArrow(
+            _paragraph_sets, "doc bigint, at int, words int, start bigint, end bigint, class bigint, grams array<bigint>"
+        )
     )
-    own = sets.select(F.col("node").alias("a"), F.col("grams").alias("own"))
-    other = sets.select(F.col("node").alias("b"), F.col("grams").alias("other"))
-    both = F.size(F.array_intersect("own", "other"))
+    # Equal paragraphs are one class; only colliding classes that differ are left to compare.
+    own = sets.select("doc", "at", F.col("class").alias("a"))
+    other = sets.select(F.col("doc").alias("first_doc"), F.col("at").alias("first_at"), F.col("class").alias("b"))
+    differ = links.join(own, ["doc", "at"]).join(other, ["first_doc", "first_at"]).where("a <> b").select("a", "b").distinct()
+    grams = sets.groupBy("class").agg(F.first("grams").alias("grams"))
+    both = F.size(F.array_intersect("grams", "others"))
     edges = (
-        links.select(node.alias("a"), F.xxhash64("first_doc", "first_at").alias("b"))
-        .distinct()
-        .join(own, "a")
-        .join(other, "b")
-        .where(both >= SIMILARITY * (F.size("own") + F.size("other") - both))
+        differ.join(grams.withColumnRenamed("class", "a"), "a")
+        .join(grams.select(F.col("class").alias("b"), F.col("grams").alias("others")), "b")
+        .where(both >= SIMILARITY * (F.size("grams") + F.size("others") - both))
         .select("a", "b")
     )
-    found = checkpointed(components(edges))
-    member = found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
-    repeated = sets.drop("grams").join(member, "node")
-    first = repeated.groupBy("root").agg(F.min(F.struct("doc", "at")).alias("first"))
-    return repeated.join(first, "root").select(
-        "doc", "at", "words", "start", "end", F.col("root").alias("component"), (F.struct("doc", "at") == F.col("first")).alias("kept")
-    )
+    placed = sets.drop("grams").join(components(edges).withColumnRenamed("node", "class"), "class", "left")
+    placed = placed.withColumn("component", F.coalesce("root", "class")).drop("root", "class")
+    first = placed.groupBy("component").agg(F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+    kept = (F.struct("doc", "at") == F.col("first")).alias("kept")
+    return placed.join(first.where("n > 1"), "component").select("doc", "at", "words", "start", "end", "component", kept)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
