@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 # Plain decimal notation: sign, digits with optional fraction (or a bare fraction), exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 MONEY_TYPE = "decimal(10,2)"
 # Wide enough to hold any int-range value with the fraction that is truncated away.
@@ -53,7 +53,10 @@ def money_cast(c: Column, dtype: DataType | None = None) -> Column:
 def quantity_cast(c: Column, dtype: DataType | None = None) -> Column:
     """Raw quantity to int, truncating toward zero; junk or values outside int range give NULL."""
     if _is_text(dtype):
-        return number_text(c).try_cast(_QUANTITY_STAGING_TYPE).try_cast("int")
+        text = number_text(c)
+        # Cut the fraction as text: a long one would round up in any decimal type.
+        whole = F.regexp_replace(text, r"^([+-]?)([0-9]*)(\.[0-9]*)?\z", "$10$2").try_cast("int")
+        return F.when(text.rlike("[eE]"), text.try_cast(_QUANTITY_STAGING_TYPE).try_cast("int")).otherwise(whole)
     if isinstance(dtype, NumericType) and dtype.typeName() in ("double", "float"):
         return F.when(~F.isnan(c), c.try_cast(_QUANTITY_STAGING_TYPE).try_cast("int"))
     return c.try_cast("int")

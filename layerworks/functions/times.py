@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Date, then optionally ' ' or 'T', a time with up to six fraction digits and 'Z' or +HH:mm.
 _TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
@@ -54,10 +54,11 @@ def parse_timestamp(c: Column) -> Column:
     fraction_micros = _int(F.rpad(fraction, 6, "0"))
     offset = F.substring(rest, -6, 6)
     offset_sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(
-        offset_len == 6, offset_sign * (_int(F.substring(offset, 2, 2)) * 60 + _int(F.substring(offset, 5, 2)))
-    ).otherwise(F.lit(0))
-    valid_clock = (hour < 24) & (minute < 60) & (second < 60)
+    ahead, past = _int(F.substring(offset, 2, 2)), _int(F.substring(offset, 5, 2))
+    offset_minutes = F.when(offset_len == 6, offset_sign * (ahead * 60 + past)).otherwise(F.lit(0))
+    # No place is more than 18 hours from UTC.
+    valid_offset = F.when(offset_len == 6, (past < 60) & (ahead * 60 + past <= 18 * 60)).otherwise(F.lit(True))
+    valid_clock = (hour < 24) & (minute < 60) & (second < 60) & valid_offset
     seconds = (hour * 3600 + minute * 60 + second).cast("long") - offset_minutes.cast("long") * 60
     micros = F.unix_date(day).cast("long") * F.lit(_MICROS_PER_DAY) + seconds * F.lit(1_000_000) + fraction_micros.cast("long")
     return F.when(t.rlike(_TIMESTAMP_PATTERN) & day.isNotNull() & valid_clock, F.timestamp_micros(micros))

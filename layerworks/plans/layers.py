@@ -27,13 +27,12 @@ from layerworks.sources.tables import (
     overwrite_enforce,
     overwrite_evolve,
     read_table,
-    spread_small_input,
 )
 
 
 def _input(spark: SparkSession, lake: Lake, layer: str, name: str) -> DataFrame:
     """A stored table as the input of a later layer's job."""
-    return spread_small_input(read_table(spark, lake.path(layer, name)))
+    return read_table(spark, lake.path(layer, name))
 
 log = logging.getLogger("layerworks")
 
@@ -98,7 +97,7 @@ def silver_customers_build(spark: SparkSession, lake: Lake, run_time: datetime)
     written = overwrite_evolve(clean_customers(_input(spark, lake, "bronze", CUSTOMERS), run_time), path)
     log.info("silver %s: wrote %d rows", CUSTOMERS, written.rows)
     table = read_table(spark, path)
-    return table, _store_quality(spark, lake, "silver_customers_profile", q.validate_generic(spread_small_input(table)))
+    return table, _store_quality(spark, lake, "silver_customers_profile", q.validate_generic(table))
 
 
 def silver_sales_build(spark: SparkSession, lake: Lake, run_time: datetime) -> tuple[DataFrame, DataFrame]:
@@ -107,7 +106,7 @@ def silver_sales_build(spark: SparkSession, lake: Lake, run_time: datetime) -> t
     written = overwrite_evolve(clean_sales(_input(spark, lake, "bronze", SALES), run_time), path)
     log.info("silver %s: wrote %d rows", SALES, written.rows)
     table = read_table(spark, path)
-    return table, _store_quality(spark, lake, "silver_sales_check", q.validate_sales(spread_small_input(table)))
+    return table, _store_quality(spark, lake, "silver_sales_check", q.validate_sales(table))
 
 
 def silver_layer(spark: SparkSession, lake: Lake, run_time: datetime, settings: Settings | None = None) -> None:

@@ -27,8 +27,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    _fs(spark, path).mkdirs(_path(spark, path))
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Entries directly under a folder; none if it does not exist."""
+    fs, p = _fs(spark, path), _path(spark, path)
+    return [str(s.getPath().toString()) for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -75,8 +77,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(number, bytes) of the data files under a table directory.
+def data_file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Bytes of each data file under a table directory.
 
     Hidden entries ('_' or '.' names, except 'k=v' partition folders) are excluded, as Spark
     excludes them when reading.  Only file metadata is listed.
@@ -84,8 +86,8 @@ def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
     fs = _fs(spark, path)
     p = _path(spark, path)
     if not fs.exists(p):
-        return 0, 0
-    count = total = 0
+        return []
+    sizes = []
     root = str(fs.makeQualified(p).toString())
     files = fs.listFiles(p, True)
     while files.hasNext():
@@ -93,12 +95,11 @@ def data_files(spark: SparkSession, path: str) -> tuple[int, int]:
         rel = str(status.getPath().toString())[len(root):]
         if any(part.startswith(("_", ".")) and "=" not in part for part in rel.split("/") if part):
             continue
-        count += 1
-        total += int(status.getLen())
-    return count, total
+        sizes.append(int(status.getLen()))
+    return sizes
 
 
 def data_bytes(spark: SparkSession, path: str) -> int:
     """Bytes of the data files under a table directory."""
-    return data_files(spark, path)[1]
+    return sum(data_file_sizes(spark, path))
 

@@ -27,13 +27,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from layerworks.sources import fs
 
 SCHEMA_FILE = "_schema.json"
 RETIRED_SUFFIX = ".retired"
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
+_PARTITION_MARK = "partition"
 _TIMESTAMP_TYPE_KEY = "spark.sql.parquet.outputTimestampType"
 
 
@@ -103,8 +104,23 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, _schema_path(path)) or fs.exists(spark, path)
 
 
+def _nullable_type(t: DataType) -> DataType:
+    if isinstance(t, StructType):
+        return _nullable(t)
+    if isinstance(t, ArrayType):
+        return ArrayType(_nullable_type(t.elementType), True)
+    if isinstance(t, MapType):
+        return MapType(_nullable_type(t.keyType), _nullable_type(t.valueType), True)
+    return t
+
+
 def _nullable(schema: StructType) -> StructType:
-    return StructType([StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
+    return StructType([StructField(f.name, _nullable_type(f.dataType), True, f.metadata) for f in schema.fields])
+
+
+def partition_columns(schema: StructType) -> list[str]:
+    """Columns that the table's folders are named by."""
+    return [f.name for f in schema.fields if f.metadata.get(_PARTITION_MARK)]
 
 
 def order_columns(names: Sequence[str]) -> list[str]:
@@ -112,22 +128,40 @@ def order_columns(names: Sequence[str]) -> list[str]:
     return [n for n in names if not n.startswith("_")] + [n for n in names if n.startswith("_")]
 
 
+def _same_type(a: DataType, b: DataType) -> bool:
+    """Whether two types agree, whatever their nested fields say about NULLs."""
+    return a.simpleString() == b.simpleString()
+
+
+def _refuse_ambiguous(names: Sequence[str]) -> None:
+    """Columns that differ only in case could not be told apart when the table is read."""
+    seen: dict[str, str] = {}
+    for n in names:
+        if seen.setdefault(n.lower(), n) != n:
+            raise SchemaConflict(f"column names differ only in case: {seen[n.lower()]}, {n}")
+
+
 def merged_schema(old: StructType | None, new: StructType, allow_new: bool = True) -> StructType:
-    """Union of two schemas by exact name; raises :class:`SchemaConflict` on a type clash."""
+    """Union of two schemas by exact name; raises :class:`SchemaConflict` on a clash of types or names.
+
+    A new table keeps the frame's order.  Columns that join later come before the lineage columns.
+    """
     if old is None:
-        return _nullable(StructType([new[n] for n in order_columns(new.names)]))
+        _refuse_ambiguous(new.names)
+        return _nullable(new)
     fields = {f.name: f for f in old.fields}
     conflicts = [
         f"{f.name}: {fields[f.name].dataType.simpleString()} vs {f.dataType.simpleString()}"
         for f in new.fields
-        if f.name in fields and fields[f.name].dataType != f.dataType
+        if f.name in fields and not _same_type(fields[f.name].dataType, f.dataType)
     ]
     if conflicts:
         raise SchemaConflict("conflicting column types: " + ", ".join(conflicts))
     extra = [f.name for f in new.fields if f.name not in fields]
     if extra and not allow_new:
         raise SchemaConflict("columns not in the stored schema: " + ", ".join(extra))
-    names = order_columns(list(old.names) + extra)
+    names = order_columns(list(old.names) + extra) if extra else old.names
+    _refuse_ambiguous(names)
     by_name = {**{f.name: f for f in new.fields}, **fields}
     return _nullable(StructType([by_name[n] for n in names]))
 
@@ -135,37 +169,34 @@ def merged_schema(old: StructType | None, new: StructType, allow_new: bool = Tru
 # ---------------------------------------------------------------------------------- reads
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the scan cannot be split that far.
-
-    Spark splits a Parquet scan by row group, so a dataset landed as one large row group is
-    read, cleaned and aggregated by a single task.  When the scan yields fewer partitions than
-    the session's default parallelism, a round-robin repartition to that parallelism lets the
-    downstream narrow work (parsing, cleaning, partial aggregation) use every core.  Inputs
-    large enough to split (the normal case on a cluster) are returned unchanged, so the
-    extra shuffle only ever moves a small input.  The repartition is round-robin: it refers
-    to no column, so columns a job does not use are still pruned from the scan, and no key
-    can concentrate rows in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw Parquet dataset with the schema stored in its files; no value is changed."""
     return spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Current contents of a layer table, with the union of the columns its batches brought."""
+    """Current contents of a layer table, with the union of the columns its batches brought.
+
+    Where an overwrite was cut off between its two moves, the newest retired copy is current.
+    """
+    path = current_folder(spark, path)
     schema = stored_schema(spark, path)
     if schema is None:
         return spark.read.option("mergeSchema", "true").parquet(path)
     if not _any_data_file(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    reader = spark.read.schema(schema)
+    if not partition_columns(schema):
+        reader = reader.option("recursiveFileLookup", "true")  # streamed batches have folders of their own
+    return reader.parquet(path)
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """Where a table's rows are: its own folder, or after a cut-off overwrite the newest retired copy."""
+    if fs.exists(spark, path):
+        return path
+    copies = fs.children(spark, f"{path.rstrip('/')}{RETIRED_SUFFIX}")
+    return max(copies, default=path)
 
 
 def _any_data_file(spark: SparkSession, path: str) -> bool:
@@ -232,15 +263,30 @@ def _write_files(
 def append_evolve(df: DataFrame, path: str, max_records_per_file: int | None = None) -> WriteResult:
     """Append a batch; new columns join the table, conflicting types are refused up front."""
     spark = df.sparkSession
-    old = stored_schema(spark, path)
-    if old is None and fs.exists(spark, path):
-        old = spark.read.option("mergeSchema", "true").parquet(path).schema
-    schema = merged_schema(old, df.schema)
+    restore(spark, path)
+    schema = merged_schema(_declared(spark, path), df.schema)
     _save_schema(spark, path, schema)
-    metrics = _write_files(df, path, "append", max_records_per_file=max_records_per_file)
+    metrics = _write_files(
+        df, path, "append", partition_by=partition_columns(schema), max_records_per_file=max_records_per_file
+    )
     return WriteResult(path, int(metrics.get("rows", 0)), metrics)
 
 
+def land_batch(df: DataFrame, path: str, name: str) -> None:
+    """Append a batch as the folder ``name`` of the table, replacing what an earlier try left there."""
+    spark = df.sparkSession
+    restore(spark, path)
+    _save_schema(spark, path, merged_schema(_declared(spark, path), df.schema))
+    _write_files(df, f"{path.rstrip('/')}/{name}", "overwrite")
+
+
+def restore(spark: SparkSession, path: str) -> None:
+    """Put back the newest retired copy of a table whose overwrite was cut off."""
+    current = current_folder(spark, path)
+    if current != path and fs.exists(spark, current):
+        fs.rename(spark, current, path)
+
+
 def retire_dir(path: str, when: datetime) -> str:
     stamp = when.strftime("%Y%m%dT%H%M%S%fZ")
     return f"{path.rstrip('/')}{RETIRED_SUFFIX}/{stamp}"
@@ -257,10 +303,12 @@ def _staged_replace(
 ) -> WriteResult:
     """Write the rows to a staging folder, then swap it in place of the live table.
 
-    The live folder is kept as a retired copy, so a failure at any point leaves readable data
-    and the input may be the table itself.
+    The live folder is kept as a retired copy, and put back if the new one cannot take its
+    place, so a failure at any point leaves the old rows readable at the table's path.  The
+    input may be the table itself.  A table laid out by partition columns stays so.
     """
     spark = df.sparkSession
+    partition_by = partition_by or partition_columns(schema)
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     try:
         out = df.select(
@@ -283,15 +331,24 @@ def _staged_replace(
     except Exception:
         fs.delete_tree(spark, staging)
         raise
-    if fs.exists(spark, path):
-        fs.rename(spark, path, retire_dir(path, run_time()))
-    fs.rename(spark, staging, path)
+    retired = retire_dir(path, run_time())
+    replaced = fs.exists(spark, path)
+    try:
+        if replaced:
+            fs.rename(spark, path, retired)
+        fs.rename(spark, staging, path)
+    except Exception:
+        if replaced and not fs.exists(spark, path):
+            fs.rename(spark, retired, path)
+        fs.delete_tree(spark, staging)
+        raise
     return WriteResult(path, int(metrics.get("rows", 0)), metrics)
 
 
 def _declared(spark: SparkSession, path: str) -> StructType | None:
-    old = stored_schema(spark, path)
-    if old is None and fs.exists(spark, path):
+    current = current_folder(spark, path)
+    old = stored_schema(spark, current)
+    if old is None and fs.exists(spark, current):
         old = read_table(spark, path).schema
     return old
 
@@ -350,8 +407,9 @@ def partitioned_write(df: DataFrame, path: str, column: str, partition_column: s
     from layerworks.functions.times import utc_date
 
     out = df.withColumn(partition_column, utc_date(F.col(column)))
-    schema = merged_schema(None, out.schema)
     partition_by = () if out.isEmpty() else (partition_column,)
+    fields = merged_schema(None, out.schema).fields
+    schema = StructType([StructField(f.name, f.dataType, True, {_PARTITION_MARK: f.name in partition_by}) for f in fields])
     return _staged_replace(
         out, path, schema, prepare=lambda d: d.hint("rebalance", partition_column) if partition_by else d,
         partition_by=partition_by,

@@ -2,9 +2,10 @@
 
 Files landing in the location are read as a stream with a declared schema, in arrival order.
 Each micro-batch is stamped with lineage (``_ingestion_timestamp`` is the micro-batch time) and
-written to its own ``_batch=<id>`` folder of the bronze table, replacing that folder.  Spark
+written to a folder of its own inside the bronze table, named by the query and the batch.  Spark
 records source progress in the checkpoint, and a micro-batch replayed after a failure rewrites
 the same folder, so the table holds every landed row exactly once across stops and restarts.
+Other streams and batch appends can share the table.
 """
 
 from __future__ import annotations
@@ -15,9 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from layerworks.operators.lineage import PIPELINE_VERSION
-from layerworks.sources.tables import _micros_timestamps
-
-BATCH_COLUMN = "_batch"
+from layerworks.sources.tables import land_batch, read_table
 
 
 def read_landing(spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -54,9 +53,8 @@ def stream_ingest(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = _stamp(batch, source, location)
-        with _micros_timestamps(batch.sparkSession):
-            out.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        land_batch(_stamp(batch, source, location), table_path, f"batch-{query}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -64,5 +62,5 @@ def stream_ingest(
 
 
 def stream_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The rows of a stream-ingested bronze table, without the micro-batch folder column."""
-    return spark.read.parquet(table_path).drop(BATCH_COLUMN)
+    """The rows of a stream-ingested bronze table."""
+    return read_table(spark, table_path)

@@ -243,3 +243,13 @@ def test_text_rules_are_idempotent(spark, values):
         once = df.select(rule(F.col("s")).alias("s"))
         twice = once.select(rule(F.col("s")).alias("s"))
         assert once.collect() == twice.collect()
+
+
+def test_line_breaks_offsets_and_long_fractions(spark):
+    rows = [("12.5\n", "2024-03-05\n", "2024-03-05 10:00:00+25:99"), ("0.9999999999999999999", "2024-03-05", "2024-03-05 10:00:00+10:75")]
+    df = spark.createDataFrame(rows, "n string, d string, t string")
+    got = df.select(fn.money_cast(df["n"]), fn.quantity_cast(df["n"]), fn.parse_date(df["d"]).isNull(), fn.parse_timestamp(df["t"])).collect()
+    assert tuple(got[0]) == (None, None, True, None)
+    assert tuple(got[1])[1:] == (0, False, None)
+    texts = spark.createDataFrame([(t,) for t in ("-.5", "+7.9", "1e2", "3000000000", "-2.999", "5.")], "q string")
+    assert [r[0] for r in texts.select(fn.quantity_cast(texts["q"])).collect()] == [0, 7, 100, None, -2, 5]

@@ -163,3 +163,61 @@ def test_table_listing_reports(spark, scratch_dir):
     assert info["size_in_bytes"] == fs.data_bytes(spark, path)
     report = listing.small_file_report(files, 1 << 20).first()
     assert report["small_files"] == 4 and report["files_after"] == 1
+
+
+def test_a_failed_swap_leaves_the_old_rows(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "t")
+    overwrite_evolve(spark.createDataFrame([(1,)], "x int"), path)
+    move = fs.rename
+    for failing in (1, 2):
+        moves = []
+
+        def rename(session, src, dst):
+            moves.append(src)
+            if len(moves) == failing:
+                raise OSError("made up for the test")
+            move(session, src, dst)
+
+        monkeypatch.setattr(fs, "rename", rename)
+        with pytest.raises(OSError):
+            overwrite_evolve(spark.createDataFrame([(2,)], "x int"), path)
+        assert bag(read_table(spark, path)) == [(1,)]
+    monkeypatch.setattr(fs, "rename", move)
+    # A run that ended between the two moves leaves only the retired copy.
+    fs.rename(spark, path, os.path.join(scratch_dir, "t.retired", "20990101T000000000000Z"))
+    assert bag(read_table(spark, path)) == [(1,)]
+    append_evolve(spark.createDataFrame([(3,)], "x int"), path)
+    assert bag(read_table(spark, path)) == [(1,), (3,)]
+
+
+def test_names_differing_in_case_are_refused_and_nested_nulls_are_not(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    append_evolve(spark.createDataFrame([("a", [1])], "email string, tags array<int>"), path)
+    with pytest.raises(SchemaConflict):
+        append_evolve(spark.createDataFrame([("b",)], "Email string"), path)
+    strict = spark.sql("SELECT 'c' AS email, array(2, 3) AS tags")
+    append_evolve(strict, path)
+    assert bag(read_table(spark, path)) == [("a", [1]), ("c", [2, 3])]
+
+
+def test_small_files_beside_a_large_one_are_compacted(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    append_evolve(spark.range(200_000).selectExpr("id", "uuid() AS u").coalesce(1), path)
+    for i in range(10):
+        append_evolve(spark.range(5).selectExpr("id", "uuid() AS u").coalesce(1), path)
+    target = 1024 * 1024
+    compact_table(spark, path, target)
+    sizes = fs.data_file_sizes(spark, path)
+    assert read_table(spark, path).count() == 200_050
+    assert len(sizes) <= -(-sum(sizes) // target) + 1
+
+
+def test_rewrites_keep_date_folders(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    rows = [(i, dt.datetime(2024, 1, 1 + i % 3, 12, tzinfo=dt.timezone.utc)) for i in range(30)]
+    partitioned_write(spark.createDataFrame(rows, "id int, at timestamp"), path, "at")
+    before = bag(read_table(spark, path))
+    append_evolve(read_table(spark, path).limit(0), path)
+    zorder_table(spark, path, ["id"])
+    folders = {n for n in os.listdir(path) if n.startswith("date_partition=")}
+    assert len(folders) == 3 and bag(read_table(spark, path)) == before
