@@ -26,6 +26,7 @@ from layerworks.llm.lineage import checkpointed
 #: Exponents tried at once; each round narrows the range as eight halvings would.
 _GRID = 256
 _ROUNDS = 4
+BROADCAST_SOURCES = 50_000
 
 
 @dataclass(frozen=True)
@@ -134,14 +135,16 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     source, row = F.coalesce(docs["source"], F.lit("")), F.xxhash64(docs["doc_id"], docs["text"])
     words = checkpointed(docs.select(source.alias("source"), row.alias("row"), word_count(docs["text"]).alias("words")))
     budgets = checkpointed(source_budgets(words.groupBy("source").agg(F.sum("words").alias("words")), mix))
-    plan = budgets.join(_last_places(words, budgets, mix), "source", "left").select(
+    # One short row per source: sent to every task while they are few, joined by source beyond that.
+    send = F.broadcast if budgets.count() <= BROADCAST_SOURCES else (lambda few: few)
+    plan = budgets.join(_last_places(words, send(budgets), mix), "source", "left").select(
         F.struct("source", "passes", "last_block", "last_position").alias("_plan")
     )
     epochs = F.sequence(F.lit(0), F.coalesce("_plan.passes", F.lit(1)))
     block, position = _place(F.xxhash64("doc_id", "text"), F.col("epoch"), mix)
     ends = F.struct(F.col("_plan.last_block"), F.col("_plan.last_position"))
     return (
-        docs.join(plan, source == F.col("_plan.source"), "left")
+        docs.join(send(plan), source == F.col("_plan.source"), "left")
         .drop("epoch", "block", "position")
         .withColumn("epoch", F.explode(epochs))
         .withColumns({"block": block, "position": position})
