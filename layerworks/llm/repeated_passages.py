@@ -80,12 +80,19 @@ def _collisions(bands: int):
         new[order[1:]] = band[order[1:]] != band[order[:-1]]
         first = np.empty(len(band), dtype=np.int64)
         first[order] = order[np.flatnonzero(new[order])][np.cumsum(new[order]) - 1]
+        # Bands of one paragraph that lead to the same first place need one link.
+        target = np.where(new, -1, first // bands).reshape(-1, bands)
+        sent = np.ones(target.shape, dtype=bool)
+        for b in range(1, bands):
+            sent[:, b] = (target[:, b] < 0) | (target[:, b, None] != target[:, :b]).all(axis=1)
+        sent = sent.ravel()
+        hidden = new[sent]
         columns = [
-            pa.array(np.where(new, band, mix((doc + at).view(np.uint64)).view(np.int64))),
-            pa.array(doc),
-            pa.array(at.astype(np.int32)),
-            pa.array(doc[first], mask=new),
-            pa.array(at[first].astype(np.int32), mask=new),
+            pa.array(np.where(new, band, mix((doc + at).view(np.uint64)).view(np.int64))[sent]),
+            pa.array(doc[sent]),
+            pa.array(at[sent].astype(np.int32)),
+            pa.array(doc[first][sent], mask=hidden),
+            pa.array(at[first][sent].astype(np.int32), mask=hidden),
         ]
         return pa.RecordBatch.from_arrays(columns, ["band", "doc", "at", "first_doc", "first_at"])
 
