@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -90,6 +91,31 @@ def _declared_schema_rows(expected: DataFrame, table: str) -> list[tuple[str, st
     return sorted(((r["column_name"], r["data_type"], r["ordinal"]) for r in rows), key=lambda r: (r[2], r[0]))
 
 
+@dataclass(frozen=True)
+class DeclaredColumn:
+    """What a table's declared schema says about one column."""
+
+    data_type: str
+    nullable: bool
+
+
+def declared_columns(expected: DataFrame, table: str) -> dict[str, DeclaredColumn]:
+    """The declared columns of one table: schema metadata, a few rows."""
+    rows = expected.where(F.col("table_name") == table).select("column_name", "data_type", "nullable").distinct().collect()
+    return {r["column_name"]: DeclaredColumn(r["data_type"], r["nullable"]) for r in rows}
+
+
+def offending_columns(batch: StructType, declared: Mapping[str, DeclaredColumn], stored: StructType | None = None) -> list[str]:
+    """Columns of a batch that break a declared or stored type, and required ones that it lacks.
+
+    Columns that are not declared, and missing ones that may be NULL, are allowed.
+    """
+    types = {f.name: f.dataType.simpleString() for f in batch.fields}
+    kept = {f.name: f.dataType.simpleString() for f in stored.fields} if stored else {}
+    mistyped = {n for n, t in types.items() if (n in declared and declared[n].data_type != t) or kept.get(n, t) != t}
+    return sorted(mistyped | {n for n, d in declared.items() if n not in types and not d.nullable})
+
+
 def schema_check(df: DataFrame, expected: DataFrame, declared_table: str, table_name: str) -> DataFrame:
     """Missing, extra and mistyped columns against a declared schema, with uncastable counts.
 

@@ -8,7 +8,7 @@ a run.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from layerworks.operators import quality as q
 from layerworks.operators.cleaning import clean_customers, clean_sales
+from layerworks.operators.gates import DeclaredColumn, offending_columns
 from layerworks.operators.lineage import ingestion_lineage
 from layerworks.operators.maintenance import optimize_bronze_table, optimize_table
 from layerworks.operators.marts import customer_summary, product_summary
@@ -27,13 +28,10 @@ from layerworks.sources.tables import (
     overwrite_enforce,
     overwrite_evolve,
     read_table,
+    stored_schema,
+    table_exists,
 )
 
-
-def _input(spark: SparkSession, lake: Lake, layer: str, name: str) -> DataFrame:
-    """A stored table as the input of a later layer's job."""
-    return read_table(spark, lake.path(layer, name))
-
 log = logging.getLogger("layerworks")
 
 LAYER_ORDER = ("bronze", "silver", "gold", "quality")
@@ -73,6 +71,34 @@ def ingest(lake: Lake, table: str, feed: Feed, run_time: datetime) -> DataFrame:
     return read_table(spark, path).where(F.col("_ingestion_timestamp") == stamp)
 
 
+def _input(spark: SparkSession, lake: Lake, layer: str, name: str) -> DataFrame:
+    """A stored table as the input of a later layer's job."""
+    return read_table(spark, lake.path(layer, name))
+
+
+@dataclass(frozen=True)
+class CheckedBatch:
+    """Outcome of a checked landing: rows offered, columns that broke the schema, rows stored after it."""
+
+    batch_records: int
+    failed: list[str]
+    table_records: int
+
+
+def ingest_checked(lake: Lake, table: str, feed: Feed, declared: Mapping[str, DeclaredColumn], run_time: datetime) -> CheckedBatch:
+    """Append a batch to a bronze table if it honours the declared schema; else leave the table as it is."""
+    spark = feed.frame.sparkSession
+    path = lake.path("bronze", table)
+    batch = ingestion_lineage(feed.frame, run_time, feed.source, feed.location)
+    failed = offending_columns(batch.schema, declared, stored_schema(spark, path))
+    if failed:
+        log.warning("bronze %s: refused %s for columns %s", table, feed.location, ", ".join(failed))
+        rows = feed.frame.count()
+    else:
+        rows = append_evolve(batch, path).rows
+    return CheckedBatch(rows, failed, read_table(spark, path).count() if table_exists(spark, path) else 0)
+
+
 def _store_quality(spark: SparkSession, lake: Lake, name: str, frame: DataFrame) -> DataFrame:
     path = lake.path("quality", name)
     overwrite_evolve(frame, path)

@@ -84,8 +84,9 @@ SELECT{extra}
   {_upper_trim('order_status')} AS order_status
 FROM {source}"""
 
-SILVER_TYPED_SALES_SELECT = f"""
-SELECT
+def silver_typed_sales_select(source: str = "order_feed_typed", extra: str = "") -> str:
+    return f"""
+SELECT{extra}
   CAST(order_id AS VARCHAR) AS order_id,
   CAST(customer_id AS VARCHAR) AS customer_id,
   {_upper_trim('product_name')} AS product_name,
@@ -96,7 +97,8 @@ SELECT
   order_date,
   order_timestamp,
   {_upper_trim('order_status')} AS order_status
-FROM order_feed_typed"""
+FROM {source}"""
+
 
 def silver_customers_select(source: str = "customer_feed") -> str:
     return f"""
@@ -114,6 +116,7 @@ SELECT
 FROM {source}"""
 
 SILVER_SALES_SELECT = silver_sales_select()
+SILVER_TYPED_SALES_SELECT = silver_typed_sales_select()
 SILVER_CUSTOMERS_SELECT = silver_customers_select()
 
 
