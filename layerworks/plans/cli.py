@@ -13,7 +13,17 @@ import sys
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from layerworks.plans.layers import DATALAKE_SOURCE, LAYER_ORDER, S3_SOURCE, Feed, LayerFailed, Settings, medallion_run
+from layerworks.plans.layers import (
+    CUSTOMERS,
+    DATALAKE_SOURCE,
+    LAYER_ORDER,
+    S3_SOURCE,
+    SALES,
+    Feed,
+    LayerFailed,
+    Settings,
+    medallion_run,
+)
 from layerworks.sources.tables import Lake, run_time, scan_parquet
 
 
@@ -25,9 +35,29 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--customer-feed", default="customer_feed.parquet")
     p.add_argument("--order-feed", default="order_feed.parquet")
     p.add_argument("--target-file-mb", type=int, default=128)
+    p.add_argument("--retention-hours", type=float, default=168, help="age from which retired copies are reported")
+    p.add_argument(
+        "--cluster-by",
+        action="append",
+        default=[],
+        metavar="TABLE=COLUMN[,COLUMN...]",
+        help="columns to cluster a silver table by; may be repeated",
+    )
     return p.parse_args(argv)
 
 
+def cluster_columns(options: list[str]) -> dict[str, list[str]]:
+    """Clustering columns by silver table, from ``table=column,column`` options."""
+    tables = {}
+    for option in options:
+        table, found, columns = option.partition("=")
+        names = [c.strip() for c in columns.split(",") if c.strip()]
+        if not found or not names or table.strip() not in (CUSTOMERS, SALES):
+            raise ValueError(f"--cluster-by takes {CUSTOMERS} or {SALES}, '=' and column names, not {option!r}")
+        tables[table.strip()] = names
+    return tables
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = parse_args(argv)
     layers = [x.strip() for x in args.layers.split(",") if x.strip()]
@@ -35,6 +65,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     customers_path = f"{args.feeds.rstrip('/')}/{args.customer_feed}"
     orders_path = f"{args.feeds.rstrip('/')}/{args.order_feed}"
     try:
+        settings = Settings(args.target_file_mb * 1024 * 1024, cluster_columns(args.cluster_by), args.retention_hours)
         rows = medallion_run(
             spark,
             Lake(args.lake),
@@ -42,7 +73,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             Feed(scan_parquet(spark, orders_path), orders_path, DATALAKE_SOURCE),
             run_time(),
             layers,
-            Settings(target_file_bytes=args.target_file_mb * 1024 * 1024),
+            settings,
         ).collect()
     except (LayerFailed, ValueError, AnalysisException) as exc:
         print(f"error: {exc}", file=sys.stderr)

@@ -19,7 +19,7 @@ from layerworks.operators import quality as q
 from layerworks.operators.cleaning import clean_customers, clean_sales
 from layerworks.operators.gates import DeclaredColumn, offending_columns
 from layerworks.operators.lineage import ingestion_lineage
-from layerworks.operators.maintenance import optimize_bronze_table, optimize_table
+from layerworks.operators.maintenance import expired_copies, optimize_bronze_table, optimize_table
 from layerworks.operators.marts import customer_summary, product_summary
 from layerworks.sources.tables import (
     DEFAULT_TARGET_FILE_BYTES,
@@ -59,6 +59,7 @@ class Settings:
 
     target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES
     silver_cluster_by: dict[str, Sequence[str]] = field(default_factory=dict)
+    retention_hours: float = 168
 
 
 def ingest(lake: Lake, table: str, feed: Feed, run_time: datetime) -> DataFrame:
@@ -182,6 +183,16 @@ def quality_layer(spark: SparkSession, lake: Lake, run_time: datetime, tables: S
     return read_table(spark, path)
 
 
+def retention_report(spark: SparkSession, lake: Lake, as_of: datetime, retention_hours: float) -> DataFrame:
+    """Retired copies of the lake's tables that are past the retention period: one row per copy."""
+    expired = [
+        (layer, name, copy, when)
+        for layer, name in LAKE_TABLES
+        for copy, when in expired_copies(spark, lake.path(layer, name), as_of, retention_hours)
+    ]
+    return spark.createDataFrame(expired, "layer string, table_name string, path string, retired_at timestamp")
+
+
 class LayerFailed(RuntimeError):
     """A layer of the run failed; later layers did not run."""
 
@@ -201,7 +212,8 @@ def medallion_run(
 ) -> DataFrame:
     """Run the chosen layers in the fixed order bronze, silver, gold, quality.
 
-    Stops at the first failing layer (raising :class:`LayerFailed`).  Returns one row per
+    Stops at the first failing layer (raising :class:`LayerFailed`), and logs the retired copies
+    that are past retention at the end; :func:`retention_report` lists them.  Returns one row per
     stored table: layer, table_name, total_records and, when the quality layer ran, its score.
     """
     unknown = [x for x in layers if x not in LAYER_ORDER]
@@ -220,6 +232,9 @@ def medallion_run(
                 steps[layer]()
             except Exception as exc:
                 raise LayerFailed(layer, exc) from exc
+    for layer, name in LAKE_TABLES:
+        for copy, when in expired_copies(spark, lake.path(layer, name), run_time, settings.retention_hours):
+            log.info("%s %s: copy retired at %s is past retention: %s", layer, name, when, copy)
     if "quality" in layers:
         return read_table(spark, lake.path("quality", REPORT)).select("layer", "table_name", "total_records", "quality_score")
     present = [(layer, name) for layer, name in LAKE_TABLES if layer in layers]

@@ -1,10 +1,7 @@
-"""Listings of a table's data files, and distributed deletion of listed files."""
+"""Listings of a table's data files."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,32 +34,3 @@ def list_table_files(spark: SparkSession, path: str, layer: str, table_name: str
         F.lit(None).cast("timestamp").alias("retired_at"),
         F.when(partition != "", partition).alias("date_partition"),
     )
-
-
-def _delete_batches(root: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        base, prefix = pafs.FileSystem.from_uri(root)
-        for batch in batches:
-            done = []
-            for rel in batch["file_path"]:
-                target = f"{prefix.rstrip('/')}/{rel}"
-                try:
-                    base.delete_file(target)
-                    done.append(True)
-                except FileNotFoundError:
-                    done.append(False)
-            yield pd.DataFrame({"file_path": batch["file_path"], "deleted": done})
-
-    return run
-
-
-def delete_listed_files(files: DataFrame, root: str) -> DataFrame:
-    """Delete each listed ``file_path`` (relative to ``root``) inside Spark tasks.
-
-    Deletion runs where the work is partitioned, so a listing of millions of files never
-    passes through the driver.  Returns ``file_path, deleted`` per file (False when already
-    absent); nothing outside ``root`` is touched.
-    """
-    return files.select("file_path").mapInPandas(_delete_batches(root), "file_path string, deleted boolean")

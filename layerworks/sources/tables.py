@@ -273,11 +273,19 @@ def append_evolve(df: DataFrame, path: str, max_records_per_file: int | None = N
 
 
 def land_batch(df: DataFrame, path: str, name: str) -> None:
-    """Append a batch as the folder ``name`` of the table, replacing what an earlier try left there."""
+    """Append a batch as the folder ``name`` of the table, unless it is there already.
+
+    The folder appears at once when all rows are written; a cut-off try leaves only hidden files.
+    """
     spark = df.sparkSession
     restore(spark, path)
+    landed = f"{path.rstrip('/')}/{name}"
+    if fs.exists(spark, landed):
+        return
     _save_schema(spark, path, merged_schema(_declared(spark, path), df.schema))
-    _write_files(df, f"{path.rstrip('/')}/{name}", "overwrite")
+    attempt = f"{path.rstrip('/')}/_attempt-{uuid.uuid4().hex[:12]}"
+    _write_files(df, attempt, "errorifexists")
+    fs.rename(spark, attempt, landed)
 
 
 def restore(spark: SparkSession, path: str) -> None:

@@ -3,8 +3,8 @@
 Files landing in the location are read as a stream with a declared schema, in arrival order.
 Each micro-batch is stamped with lineage (``_ingestion_timestamp`` is the micro-batch time) and
 written to a folder of its own inside the bronze table, named by the query and the batch.  Spark
-records source progress in the checkpoint, and a micro-batch replayed after a failure rewrites
-the same folder, so the table holds every landed row exactly once across stops and restarts.
+records source progress in the checkpoint, and a micro-batch replayed after a failure finds
+or makes the same folder, so the table holds every landed row exactly once across stops and restarts.
 Other streams and batch appends can share the table.
 """
 

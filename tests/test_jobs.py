@@ -118,6 +118,16 @@ def test_cli_runs_chosen_layers_and_fails_fast(spark, scratch_dir):
     assert cli.main(["--feeds", folder, "--lake", lake, "--layers", "platinum"], spark=spark) == 1
 
 
+def test_cluster_columns_from_the_command_line():
+    assert cli.cluster_columns(["sales=customer_id, order_date", "customers=state"]) == {
+        "sales": ["customer_id", "order_date"],
+        "customers": ["state"],
+    }
+    for wrong in ("sales", "sales=", "orders=state"):
+        with pytest.raises(ValueError):
+            cli.cluster_columns([wrong])
+
+
 def test_typed_orders_land_in_their_own_table(spark):
     out = feeds.bronze_ingest_typed_orders(spark, _dir())
     assert dict(out.dtypes)["order_id"] == "double"

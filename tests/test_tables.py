@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerworks.operators import listing
-from layerworks.operators.maintenance import column_statistics, compact_table, optimize_table, retired_copies, vacuum_table, zorder_table
+from layerworks.operators.maintenance import column_statistics, compact_table, expired_copies, optimize_table, retired_copies, zorder_table
 from layerworks.sources import fs
-from layerworks.sources.files import delete_listed_files, list_table_files
+from layerworks.sources.files import list_table_files
 from layerworks.sources.tables import (
     SchemaConflict,
     append_evolve,
+    land_batch,
     overwrite_enforce,
     overwrite_evolve,
     partitioned_write,
@@ -118,7 +119,7 @@ def test_column_statistics_distinct_within_ten_percent(spark):
     assert abs(row["distinct_count"] - 7919) <= 0.1 * 7919
 
 
-def test_vacuum_only_old_retired_copies(spark, scratch_dir):
+def test_only_old_retired_copies_expire(spark, scratch_dir):
     path = os.path.join(scratch_dir, "v")
     df = spark.createDataFrame([(1,)], "x int")
     overwrite_evolve(df, path)
@@ -128,30 +129,33 @@ def test_vacuum_only_old_retired_copies(spark, scratch_dir):
     assert len(copies) == 2
     newest = copies[-1][1]
     as_of = newest + dt.timedelta(hours=168)
-    expired = vacuum_table(spark, path, as_of, 168, dry_run=True)
-    assert len(expired) == 2 and len(retired_copies(spark, path)) == 2
-    vacuum_table(spark, path, copies[0][1] + dt.timedelta(hours=168), 168, dry_run=False)
-    assert len(retired_copies(spark, path)) == 1
+    assert expired_copies(spark, path, as_of, 168) == copies
+    assert expired_copies(spark, path, copies[0][1] + dt.timedelta(hours=168), 168) == copies[:1]
+    assert retired_copies(spark, path) == copies
     assert read_table(spark, path).count() == 1
 
 
-def test_listing_vacuum_deletes_exactly_listed(spark, scratch_dir):
-    for name in ("a.parquet", "b.parquet", "live.parquet"):
-        with open(os.path.join(scratch_dir, name), "wb") as f:
-            f.write(b"x")
+def test_listed_files_expire_by_retirement_time(spark):
     rows = [
-        (1, "bronze", "t", "a.parquet", 1, 1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), None),
-        (2, "bronze", "t", "b.parquet", 1, 1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 9), None),
-        (3, "bronze", "t", "live.parquet", 1, 1, dt.datetime(2023, 1, 1), None, None),
+        (1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1)),
+        (2, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 9)),
+        (3, dt.datetime(2023, 1, 1), None),
     ]
-    files = spark.createDataFrame(
-        rows, "file_id bigint, layer string, table_name string, file_path string, size_bytes bigint, record_count bigint, modified_at timestamp, retired_at timestamp, date_partition string"
-    )
+    files = spark.createDataFrame(rows, "file_id bigint, modified_at timestamp, retired_at timestamp")
     removable = listing.vacuum_candidates(files, dt.datetime(2024, 1, 10, tzinfo=dt.timezone.utc), 168)
     assert [r["file_id"] for r in removable.collect()] == [1]
-    done = delete_listed_files(removable, scratch_dir).collect()
-    assert [tuple(r) for r in done] == [("a.parquet", True)]
-    assert sorted(os.listdir(scratch_dir)) == ["b.parquet", "live.parquet"]
+
+
+def test_landed_batch_is_kept_once(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "b")
+    append_evolve(spark.createDataFrame([(0,)], "x int"), path)
+    for _ in range(2):
+        land_batch(spark.createDataFrame([(1,), (2,)], "x int"), path, "batch-a-0")
+    land_batch(spark.createDataFrame([(2,)], "x int"), path, "batch-a-1")
+    assert bag(read_table(spark, path)) == [(0,), (1,), (2,), (2,)]
+    # A try that was cut off leaves a hidden folder, whose rows don't count.
+    spark.createDataFrame([(9,)], "x int").write.parquet(os.path.join(path, "_attempt-cut"))
+    assert bag(read_table(spark, path)) == [(0,), (1,), (2,), (2,)]
 
 
 def test_table_listing_reports(spark, scratch_dir):
