@@ -30,7 +30,7 @@ def business_names(df: DataFrame) -> list[str]:
     return [c for c in df.columns if is_business(c)]
 
 
-# ----------------------------------------------------------------------------- filters (P6-P8)
+# ----------------------------------------------------------------------------- filters
 
 
 def filter_null(df: DataFrame, column: str) -> DataFrame:
@@ -56,7 +56,7 @@ def filter_nonpositive_quantity(df: DataFrame) -> DataFrame:
     return df.where(nonpositive_quantity(F.col("quantity")))
 
 
-# ----------------------------------------------------------------------------- counts (A1-A3)
+# ----------------------------------------------------------------------------- counts
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def duplicate_groups(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return grouped.agg(F.count_if(F.col("_n") > 1).cast("bigint").alias("duplicate_groups"))
 
 
-# ----------------------------------------------------------------------------- scores (Q4, Q5)
+# ----------------------------------------------------------------------------- scores
 
 
 def generic_score(total: Column, null_cells: Column, duplicates: Column) -> Column:
@@ -153,7 +153,7 @@ def gold_score(total: Column, null_cells: Column) -> Column:
     return F.when(total == 0, F.lit(1.0)).otherwise(F.lit(1.0) - null_cells.cast("double") / total.cast("double"))
 
 
-# ----------------------------------------------------------------------------- checks (Q1-Q3, Q8)
+# ----------------------------------------------------------------------------- checks
 
 
 def validate_generic(df: DataFrame) -> DataFrame:
@@ -179,18 +179,31 @@ def validate_bronze(df: DataFrame, table_name: str, schema_verdict: Column | Non
     )
 
 
+SALES_COUNTS = ("total_records", "negative_amounts", "zero_quantities")
+
+
+def sales_rule_aggregates() -> list[Column]:
+    """The aggregates of ``SALES_COUNTS``, for a scan of silver sales or to observe its write."""
+    counts = (
+        F.count(F.lit(1)),
+        F.count_if(negative_amount(F.col("total_amount"))),
+        F.count_if(nonpositive_quantity(F.col("quantity"))),
+    )
+    return [count.cast("bigint").alias(name) for name, count in zip(SALES_COUNTS, counts)]
+
+
 def sales_rule_counts(df: DataFrame) -> DataFrame:
     """total_records, negative_amounts, zero_quantities in one aggregate."""
-    return df.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if(negative_amount(F.col("total_amount"))).cast("bigint").alias("negative_amounts"),
-        F.count_if(nonpositive_quantity(F.col("quantity"))).cast("bigint").alias("zero_quantities"),
-    )
+    return df.agg(*sales_rule_aggregates())
 
 
 def validate_sales(df: DataFrame) -> DataFrame:
     """The two sales rules and the sales score; no NULL or duplicate check."""
-    counts = sales_rule_counts(df)
+    return scored_sales_counts(sales_rule_counts(df))
+
+
+def scored_sales_counts(counts: DataFrame) -> DataFrame:
+    """Counts of the sales rules with the sales score."""
     return counts.withColumn(
         "quality_score", sales_score(F.col("total_records"), F.col("negative_amounts"), F.col("zero_quantities"))
     )
@@ -208,7 +221,7 @@ def gold_check(df: DataFrame) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------------------------- layer checks (Q6-Q10)
+# ----------------------------------------------------------------------------- layer checks
 
 LAYERS = ("bronze", "silver", "gold")
 REPORT_COLUMNS = (

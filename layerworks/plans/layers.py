@@ -128,12 +128,18 @@ def silver_customers_build(spark: SparkSession, lake: Lake, run_time: datetime)
 
 
 def silver_sales_build(spark: SparkSession, lake: Lake, run_time: datetime) -> tuple[DataFrame, DataFrame]:
-    """Rebuild silver sales from bronze; returns (stored table, its sales-rule check)."""
+    """Rebuild silver sales from bronze; returns (stored table, its sales-rule check).
+
+    The write itself counts what the check needs, so the stored rows are not read again.
+    """
     path = lake.path("silver", SALES)
-    written = overwrite_evolve(clean_sales(_input(spark, lake, "bronze", SALES), run_time), path)
+    sales = clean_sales(_input(spark, lake, "bronze", SALES), run_time)
+    written = overwrite_evolve(sales, path, observe=q.sales_rule_aggregates())
     log.info("silver %s: wrote %d rows", SALES, written.rows)
-    table = read_table(spark, path)
-    return table, _store_quality(spark, lake, "silver_sales_check", q.validate_sales(table))
+    counts = spark.createDataFrame(
+        [tuple(written.metrics[name] for name in q.SALES_COUNTS)], ", ".join(f"{name} bigint" for name in q.SALES_COUNTS)
+    )
+    return read_table(spark, path), _store_quality(spark, lake, "silver_sales_check", q.scored_sales_counts(counts))
 
 
 def silver_layer(spark: SparkSession, lake: Lake, run_time: datetime, settings: Settings | None = None) -> None:

@@ -361,10 +361,13 @@ def _declared(spark: SparkSession, path: str) -> StructType | None:
     return old
 
 
-def overwrite_evolve(df: DataFrame, path: str, prepare=None) -> WriteResult:
-    """Replace all rows; the stored schema becomes the union of old and new columns."""
+def overwrite_evolve(df: DataFrame, path: str, prepare=None, observe: Sequence[Column] = ()) -> WriteResult:
+    """Replace all rows; the stored schema becomes the union of old and new columns.
+
+    ``observe`` names aggregates over the rows that the write computes and reports as metrics.
+    """
     schema = merged_schema(_declared(df.sparkSession, path), df.schema)
-    return _staged_replace(df, path, schema, prepare=prepare)
+    return _staged_replace(df, path, schema, prepare=prepare, observe=observe)
 
 
 def overwrite_enforce(df: DataFrame, path: str, prepare=None) -> WriteResult:
