@@ -50,8 +50,8 @@ OPENNESS = {
     "cc0": 1.0, "unlicense": 1.0, "mit": 0.95, "isc": 0.95, "bsd": 0.95, "apache": 0.9, "cc-by": 0.85,
     "mpl": 0.6, "epl": 0.6, "lgpl": 0.5, "gpl": 0.3, "agpl": 0.2, "all-rights-reserved": 0.05,
 }
-_TAG = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]{1,500})", re.IGNORECASE)
-_TOKEN = re.compile(r"\(|\)|[A-Za-z0-9.+-]+")
+_TAG = re.compile(r"spdx-license-identifier:[ \t]*(?=[^\r\n])", re.IGNORECASE)
+_TOKEN = re.compile(r"[\r\n()]|[A-Za-z0-9.+-]+")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -62,15 +62,17 @@ def label_of(identifier: str) -> str:
     return families[-1] if families else name
 
 
-def postfix(expression: str) -> list[str]:
-    """Operands and operators of a licence expression in postfix order (shunting-yard).
+def postfix(text: str, at: int = 0) -> list[str]:
+    """Operands and operators of the licence expression at a place of a text, in postfix order (shunting-yard).
 
-    Reading stops where the expression ends: at a second operand in a row or an unmatched bracket.
+    Reading stops where the expression ends: at the end of the line, a second operand in a row or an
+    unmatched bracket.
     """
     out: list[str] = []
     held: list[str] = []
     operand_next = True
-    for token in _TOKEN.findall(expression):
+    for found in _TOKEN.finditer(text, at):
+        token = found[0]
         word = token.lower()
         if word in _BINDS and not operand_next:
             while held and held[-1] != "(" and _BINDS[held[-1]] >= _BINDS[word]:
@@ -83,7 +85,7 @@ def postfix(expression: str) -> list[str]:
             while held[-1] != "(":
                 out.append(held.pop())
             held.pop()
-        elif operand_next and word not in _BINDS and token not in "()":
+        elif operand_next and word not in _BINDS and token not in "()\r\n":
             out.append(token)
             operand_next = False
         else:
@@ -91,11 +93,11 @@ def postfix(expression: str) -> list[str]:
     return out + [h for h in reversed(held) if h != "("]
 
 
-def evaluate(expression: str) -> tuple[set[str], float]:
-    """Labels that an expression names, and how freely it lets the text be used."""
+def evaluate(text: str, at: int = 0) -> tuple[set[str], float]:
+    """Labels that the expression at a place of a text names, and how freely it lets the text be used."""
     labels: set[str] = set()
     stack: list[tuple[str, float]] = []
-    for token in postfix(expression):
+    for token in postfix(text, at):
         if token not in _BINDS:
             label = label_of(token)
             stack.append((label, OPENNESS.get(label, 0.5)))
@@ -139,8 +141,9 @@ def scan_text(raw: bytes) -> dict:
             word += joined.count(" ", at, start) if start >= at else -joined.count(" ", start, at)
             at = start
             starts.append(word)
-    for tag in _TAG.finditer(raw.decode("utf-8", "replace")) if tagged else ():
-        named, score = evaluate(tag[1])
+    text = raw.decode("utf-8", "replace") if tagged else ""
+    for tag in _TAG.finditer(text):
+        named, score = evaluate(text, tag.end())
         labels |= named
         scores.append(score)
     return {

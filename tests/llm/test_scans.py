@@ -105,6 +105,14 @@ def test_expressions_bind_with_before_and_before_or():
     assert licenses.postfix(")(") == [] and licenses.postfix("A B") == ["A"]
 
 
+def test_long_expressions_are_read_to_the_end_of_their_line():
+    choices = " AND ".join(["(MIT OR Apache-2.0)"] * 60)
+    found = licenses.scan_text(f"// SPDX-License-Identifier: {choices} AND AGPL-3.0-only\nAND ISC".encode())
+    assert found["labels"] == "agpl,apache,mit" and found["score"] == licenses.OPENNESS["agpl"]
+    one_line = "SPDX-License-Identifier: MIT */ x(); /* SPDX-License-Identifier: GPL-2.0-only */"
+    assert licenses.scan_text(one_line.encode())["labels"] == "gpl,mit"
+
+
 def test_secrets_equal_pattern_search(spark):
     # Credentials below are made up for the test.
     key, digest = "AKIA" + "ABCD1234EFGH5678", hashlib.sha1(b"made up").hexdigest()
