@@ -43,11 +43,15 @@ def bands_for(similarity: float, recall: float) -> int:
 def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """First and end word of every paragraph that holds an n-gram."""
     n = len(words.hashes)
-    pairs = np.append(shingles(words.hashes, 2), np.full(min(n, 1), np.iinfo(np.uint64).max))
+    pairs = np.append(shingles(words.hashes, 2), np.zeros(min(n, 1), dtype=np.uint64))
+    # A text's last word starts no pair, and pairs are compared within their text only.
+    pairs[words.first[1:][words.counts() > 0] - 1] = np.iinfo(np.uint64).max
+    text = words.owner()
     lowest = np.ones(n, dtype=bool)
     for k in range(1, min(NEIGHBOURS, n - 1) + 1):
-        lowest[k:] &= pairs[k:] < pairs[:-k]
-        lowest[:-k] &= pairs[:-k] < pairs[k:]
+        apart = text[k:] != text[:-k]
+        lowest[k:] &= apart | (pairs[k:] < pairs[:-k])
+        lowest[:-k] &= apart | (pairs[:-k] < pairs[k:])
     start = lowest
     start[words.first[:-1][words.counts() > 0]] = True
     starts = np.flatnonzero(start)

@@ -2,10 +2,12 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from layerworks.llm import repeated_passages, similarity_join
 from layerworks.llm.components import components
+from layerworks.llm.words import SPACED_LOWER, Words
 from tests.llm.odd_texts import documents, edited, frame, prose
 
 
@@ -72,6 +74,18 @@ def test_passages_of_sixty_words_are_found_inside_other_text(spark):
     assert all(cut[d] == t if d % 10 == 0 or d > 4999 or d < 100 else len(cut[d]) < len(t) for d, t in rows)
 
 
+def test_paragraphs_do_not_depend_on_the_texts_beside():
+    def spans(texts, wanted):
+        words = Words([t.encode() for t in texts], SPACED_LOWER)
+        first, last = words.first[wanted], words.first[wanted + 1]
+        return [(s - first, e - first, *more) for s, e, *more in zip(*map(np.ndarray.tolist, repeated_passages.paragraphs(words))) if first <= s < last]
+
+    texts = [prose(seed, 3 + seed % 40) for seed in range(300)]
+    for i in range(1, len(texts) - 1):
+        alone = spans([texts[i]], 0)
+        assert spans(texts[i - 1 : i + 2], 1) == spans(["", texts[i], texts[0]], 1) == alone
+
+
 def test_bands_reach_the_wanted_recall():
     n = repeated_passages.bands_for(0.8, 0.99)
     assert 1 - 0.2**n >= 0.99 > 1 - 0.2 ** (n - 1)
