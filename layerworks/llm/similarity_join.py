@@ -13,8 +13,9 @@ link when their sets' Jaccard similarity is at least ``PERCENT`` per cent.
    path is kept, and a path ends where the rest cannot reach the required overlap.  Sets already
    connected are not compared again.
 5. Clusters too large for one task are dealt into blocks.  Afterwards one set of each block's
-   largest group, then every set outside the cluster's largest group, is compared with all blocks.
-   Only pairs already connected are left out, so no link between groups is lost.
+   largest group, then every set outside the cluster's largest group, is compared with all sets
+   that share an n-gram of its prefix.  These asking sets are dealt into parts, and a task holds one
+   part and one block.  Only pairs already connected are left out, so no link between groups is lost.
 
 NULL and empty texts have empty sets and link with nothing.  Documents need distinct ids.
 """
@@ -207,11 +208,16 @@ def comparable_sets(docs: DataFrame, total: int) -> DataFrame:
     return sets.dropDuplicates(["class"])
 
 
-def _clusters(sets: DataFrame) -> DataFrame:
-    """Clusters that no link leaves: class, cluster."""
+def _prefixes(sets: DataFrame, *more: str) -> DataFrame:
+    """The n-grams of which linked sets share one: class, gram."""
     size = F.col("size")
     prefix = size - F.ceil(size * PERCENT / 100) + 1 - (size - F.size("grams"))
-    starts = sets.select("class", F.explode(F.slice("grams", F.lit(1), F.greatest(prefix, F.lit(0)).cast("int"))).alias("gram"))
+    return sets.select("class", *more, F.explode(F.slice("grams", F.lit(1), F.greatest(prefix, F.lit(0)).cast("int"))).alias("gram"))
+
+
+def _clusters(sets: DataFrame) -> DataFrame:
+    """Clusters that no link leaves: class, cluster."""
+    starts = _prefixes(sets)
     first = starts.groupBy("gram").agg(F.min("class").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     edges = starts.join(first, "gram").select(F.col("class").alias("a"), "b").distinct()
     found = checkpointed(components(edges))
@@ -302,17 +308,21 @@ def _link_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
 
-def _regroup(members: DataFrame, asking: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Groups after comparing the classes in ``asking`` with every block of their clusters."""
-    queries = (
-        members.join(asking.select("class"), "class", "left_semi")
-        .drop("block")
-        .join(blocks, "cluster")
-        .withColumns({"block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "asks": F.lit(True)})
-        .drop("blocks")
-    )
-    held = members.withColumn("asks", F.lit(False))
-    links = queries.unionByName(held).groupBy("cluster", "block").applyInArrow(_link_blocks, "a bigint, b bigint")
+def _meetings(members: DataFrame, asking: DataFrame) -> DataFrame:
+    """The classes in ``asking`` by part, with the members they may link to by block; each (part, block) fits a task."""
+    chosen = members.join(asking.select("class"), "class", "left_semi")
+    parts = chosen.groupBy("cluster").agg(F.ceil(F.sum(F.size("grams")) / BLOCK).cast("int").alias("parts"))
+    chosen = chosen.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")).drop("parts")
+    asked, held = _prefixes(chosen, "part"), _prefixes(members, "block")
+    blocks = asked.join(held.select("gram", "block").distinct(), "gram").select("class", "block").distinct()
+    met = held.join(asked.select("gram", "part").distinct(), "gram").select("class", "part").distinct()
+    queries = chosen.drop("block").join(blocks, "class").withColumn("asks", F.lit(True))
+    return queries.unionByName(members.join(met, "class").withColumn("asks", F.lit(False)))
+
+
+def _regroup(members: DataFrame, asking: DataFrame) -> DataFrame:
+    """Groups after comparing the classes in ``asking`` with every set of their clusters."""
+    links = _meetings(members, asking).groupBy("cluster", "part", "block").applyInArrow(_link_blocks, "a bigint, b bigint")
     group = members.select(F.col("class").alias("a"), F.col("grp").alias("b"))
     merged = components(links.unionByName(group)).withColumnRenamed("node", "class")
     return checkpointed(
@@ -340,10 +350,10 @@ def linked_classes(sets: DataFrame) -> DataFrame:
     counted = many.groupBy("cluster", "block", "grp").count()
     largest = Window.partitionBy("cluster", "block").orderBy(F.desc("count"), "grp")
     hubs = counted.withColumn("rank", F.row_number().over(largest)).where("rank = 1").select(F.col("grp").alias("class"))
-    many = _regroup(many, hubs, dealt)
+    many = _regroup(many, hubs)
     main = many.groupBy("cluster", "grp").count().groupBy("cluster").agg(F.max_by("grp", "count").alias("main"))
     rest = many.join(main, "cluster").where("grp <> main").select("class")
-    many = _regroup(many, rest, dealt)
+    many = _regroup(many, rest)
     single = grouped.join(dealt.select("cluster"), "cluster", "left_anti")
     return single.select("class", "grp").unionByName(many.select("class", "grp"))
 

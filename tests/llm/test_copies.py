@@ -41,6 +41,19 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert got == {d: (len(sets[d]), group[d]) for d in sets}
 
 
+def test_tasks_stay_small_in_a_cluster_of_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BLOCK", 1000)
+    sets = [(i, 40, [i % 7, *range(100 * i + 100, 100 * i + 139)], 1, i % 8, i) for i in range(200)]
+    members = spark.createDataFrame(sets, "class bigint, size bigint, grams array<bigint>, cluster bigint, block int, grp bigint")
+    met = similarity_join._meetings(members, members).collect()
+    tasks = {}
+    for r in met:
+        tasks.setdefault((r["part"], r["block"]), {True: set(), False: set()})[r["asks"]].add(r["class"])
+    assert max(40 * len(t[asks]) for t in tasks.values() for asks in t) <= 2 * 1000
+    together = {(a, b) for t in tasks.values() for a in t[True] for b in t[False]}
+    assert {(a, b) for a in range(200) for b in range(200) if a % 7 == b % 7} <= together
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = frame(spark, [*documents(), (None, "no id"), (None, "no id")])
     kept = similarity_join.keep_one_of_each(docs)
