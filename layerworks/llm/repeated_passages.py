@@ -1,12 +1,15 @@
 """Find passages that repeat within and across documents, and cut all but their first occurrence.
 
-Texts are divided into paragraphs by content, not by layout: a paragraph starts where a word pair's
-hash is the smallest of its neighbourhood, so a passage is divided alike wherever it stands.
+Texts are divided twice.  Layout gives paragraphs: lines, and blocks of lines between blank lines.
+They are long enough to stay similar when words change.  Content gives short pieces: one starts where
+a word pair's hash is the smallest of its neighbourhood, so a passage inside a paragraph is divided
+alike wherever it stands.  Its ends can share a piece with what surrounds it and stay outside.
+
 Paragraphs whose MinHash bands collide are compared by the exact Jaccard similarity of their word
-n-grams; those that reach ``SIMILARITY`` are linked, and linked paragraphs form components.  The
-first paragraph of a component (by document id, then place) stays.  Neighbouring repeated paragraphs
-are joined, and runs of at least ``MIN_WORDS`` words are passages.  The ends of a repeated passage
-can share a paragraph with what surrounds it, so some words at either end stay outside.
+n-grams, and so are pieces; those that reach ``SIMILARITY`` are linked, and what is linked forms a
+component.  The first of a component (by document id, then place) stays.  Where repeated pieces and
+paragraphs overlap, the shortest decides, so a piece that occurs first inside a later paragraph
+stays.  Neighbouring repeats are joined, and runs of at least ``MIN_WORDS`` words are passages.
 
 Every colliding paragraph is compared with the first one of its band.  NULL and empty texts have no
 paragraphs; documents without an id are left out, and ids must be distinct whole numbers.
@@ -16,14 +19,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerworks.llm.components import components
 from layerworks.llm.lineage import checkpointed
+from layerworks.llm.similarity_join import rows_by_key
 from layerworks.llm.words import SPACED_LOWER, Words, mix, shingles, text_chunks
 
 WIDTH = 5
@@ -31,6 +36,9 @@ SIMILARITY = 0.8
 RECALL = 0.99
 NEIGHBOURS = 5
 MIN_WORDS = 20
+#: Kinds of paragraphs; a place is a first word times ``KINDS`` plus the kind.
+PIECE, LINE, BLOCK = range(3)
+KINDS = 3
 #: Paragraphs whose bands a task combines before it sends them.
 PACK = 1 << 17
 
@@ -40,8 +48,7 @@ def bands_for(similarity: float, recall: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity)))
 
 
-def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First and end word of every paragraph that holds an n-gram."""
+def _piece_starts(words: Words) -> np.ndarray:
     n = len(words.hashes)
     pairs = np.append(shingles(words.hashes, 2), np.zeros(min(n, 1), dtype=np.uint64))
     # A text's last word starts no pair, and pairs are compared within their text only.
@@ -54,23 +61,50 @@ def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
         lowest[:-k] &= apart | (pairs[:-k] < pairs[k:])
     start = lowest
     start[words.first[:-1][words.counts() > 0]] = True
-    starts = np.flatnonzero(start)
-    ends = np.append(starts[1:], n)[: len(starts)]
-    long = ends - starts >= WIDTH
-    return starts[long], ends[long]
+    return np.flatnonzero(start)
 
 
-def _band_keys(words: Words, starts: np.ndarray, ends: np.ndarray, bands: int) -> np.ndarray:
+def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end word and kind of every paragraph that holds an n-gram, by first word, then kind."""
+    n = len(words.hashes)
+    breaks = np.flatnonzero(np.frombuffer(words.raw, dtype=np.uint8) == 0x0A)
+    down = np.diff(np.searchsorted(breaks, words.starts), prepend=-2)
+    down[words.first[:-1][words.counts() > 0]] = 2
+    lines, blocks = np.flatnonzero(down > 0), np.flatnonzero(down > 1)
+    found = []
+    for kind, starts in ((PIECE, _piece_starts(words)), (LINE, lines), (BLOCK, blocks)):
+        ends = np.append(starts[1:], n)[: len(starts)]
+        kept = ends - starts >= WIDTH
+        if kind == BLOCK:
+            # One line is no block, nor is a text without blank lines.
+            kept &= np.searchsorted(lines, ends) - np.searchsorted(lines, starts) > 1
+            text = np.searchsorted(words.first, starts, side="right") - 1
+            kept &= (starts > words.first[text]) | (ends < words.first[text + 1])
+        found.append((starts[kept], ends[kept], np.full(kept.sum(), kind)))
+    starts, ends, kinds = map(np.concatenate, zip(*found))
+    order = np.argsort(starts * KINDS + kinds, kind="stable")
+    return starts[order], ends[order], kinds[order]
+
+
+def _grams(words: Words, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of all words, once for pieces and once for other kinds, which never equal, and where each kind's begin."""
+    grams = shingles(words.hashes, WIDTH) >> np.uint64(1)
+    return np.concatenate((grams, grams | np.uint64(1 << 63))), np.where(kinds == PIECE, 0, len(grams))
+
+
+def _band_keys(words: Words, starts: np.ndarray, ends: np.ndarray, kinds: np.ndarray, bands: int) -> np.ndarray:
     """MinHash of each paragraph's n-grams for every band, one row per band."""
-    grams = shingles(words.hashes, WIDTH)
-    cuts = np.stack([starts, ends - WIDTH + 1], 1).ravel()
+    grams, begin = _grams(words, kinds)
+    order = np.argsort(begin, kind="stable")
+    cuts = np.stack([starts + begin, ends + begin - WIDTH + 1], 1)[order].ravel()
+    back = np.argsort(order)
     grams = np.append(grams, np.uint64(0))
     return np.stack(
-        [mix(np.minimum.reduceat(mix(grams + np.uint64(b * 7919)), cuts)[::2] + np.uint64(b)) for b in range(1, bands + 1)]
+        [mix(np.minimum.reduceat(mix(grams + np.uint64(b * 7919)), cuts)[::2][back] + np.uint64(b)) for b in range(1, bands + 1)]
     )
 
 
-_PLACED = "band bigint, doc bigint, at int, first_doc bigint, first_at int"
+_PLACED = "band bigint, doc bigint, place bigint, first_doc bigint, first_place bigint"
 
 
 def _collisions(bands: int):
@@ -94,21 +128,22 @@ def _collisions(bands: int):
         columns = [
             pa.array(np.where(new, band, mix((doc + at).view(np.uint64)).view(np.int64))[sent]),
             pa.array(doc[sent]),
-            pa.array(at[sent].astype(np.int32)),
+            pa.array(at[sent]),
             pa.array(doc[first][sent], mask=hidden),
-            pa.array(at[first][sent].astype(np.int32), mask=hidden),
+            pa.array(at[first][sent], mask=hidden),
         ]
-        return pa.RecordBatch.from_arrays(columns, ["band", "doc", "at", "first_doc", "first_at"])
+        return pa.RecordBatch.from_arrays(columns, ["band", "doc", "place", "first_doc", "first_place"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, parts = 0, []
         for rows, texts in text_chunks(batches, "text"):
             words = Words(texts, SPACED_LOWER)
-            starts, ends = paragraphs(words)
+            starts, ends, kinds = paragraphs(words)
             if len(starts):
                 text = np.searchsorted(words.first, starts, side="right") - 1
                 ids = rows.column("doc_id").to_numpy()[text]
-                parts.append((ids, starts - words.first[text], _band_keys(words, starts, ends, bands)))
+                places = (starts - words.first[text]) * KINDS + kinds
+                parts.append((ids, places, _band_keys(words, starts, ends, kinds, bands)))
                 held += len(starts)
             if held >= PACK:
                 yield flush(parts)
@@ -125,7 +160,7 @@ def _first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         band, doc, at = (batch.column(i).to_numpy() for i in range(3))
         known = batch.column("first_doc").is_valid().to_numpy(zero_copy_only=False)
-        linked = pa.Table.from_batches([batch.filter(pa.array(known))]).select(["doc", "at", "first_doc", "first_at"])
+        linked = pa.Table.from_batches([batch.filter(pa.array(known))]).select(["doc", "place", "first_doc", "first_place"])
         band, doc, at = band[~known], doc[~known], at[~known]
         if last is not None and len(band):
             band, doc, at = np.append(last[0], band), np.append(last[1], doc), np.append(last[2], at)
@@ -135,7 +170,7 @@ def _first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             last = band[-1], doc[first[-1]], at[first[-1]]
             rest = ~new
             found = pa.table(
-                {"doc": doc[rest], "at": at[rest].astype(np.int32), "first_doc": doc[first][rest], "first_at": at[first][rest].astype(np.int32)}
+                {"doc": doc[rest], "place": at[rest], "first_doc": doc[first][rest], "first_place": at[first][rest]}
             )
             linked = pa.concat_tables([linked, found])
         yield from linked.combine_chunks().to_batches()
@@ -145,29 +180,29 @@ def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """N-grams and extent of the paragraphs at the wanted places of each text."""
     for rows, texts in text_chunks(batches, "text"):
         words = Words(texts, SPACED_LOWER)
-        starts, ends = paragraphs(words)
+        starts, ends, kinds = paragraphs(words)
         wanted = rows.column("places")
         counts = wanted.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
         text = np.repeat(np.arange(len(texts)), counts)
-        at = wanted.flatten().to_numpy()
-        place = np.searchsorted(starts, words.first[text] + at)
-        grams = shingles(words.hashes, WIDTH)
-        begin, end = starts[place], ends[place]
+        places = wanted.flatten().to_numpy()
+        found = np.searchsorted(starts * KINDS + kinds, words.first[text] * KINDS + places)
+        begin, end = starts[found], ends[found]
+        grams, shift = _grams(words, kinds[found])
         raw = np.frombuffer(words.raw, dtype=np.uint8)
         letters = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
         offset = letters[words.text_at[text]]
-        sets = [np.unique(grams[a : z - WIDTH + 1]).view(np.int64) for a, z in zip(begin.tolist(), end.tolist())]
+        sets = [np.unique(grams[a : z - WIDTH + 1]).view(np.int64) for a, z in zip((begin + shift).tolist(), (end + shift).tolist())]
         yield pa.RecordBatch.from_arrays(
             [
                 rows.column("doc_id").take(pa.array(text)),
-                pa.array(at),
+                pa.array(places),
                 pa.array((end - begin).astype(np.int32)),
                 pa.array(letters[words.starts[begin]] - offset),
                 pa.array(letters[words.ends[end - 1]] - offset),
                 pa.array([int(mix(x.sum(keepdims=True).view(np.uint64))[0]) >> 1 for x in sets], pa.int64()),
                 pa.array(sets, pa.list_(pa.int64())),
             ],
-            ["doc", "at", "words", "start", "end", "class", "grams"],
+            ["doc", "place", "words", "start", "end", "class", "grams"],
         )
 
 
@@ -177,23 +212,23 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     links = checkpointed(
         docs.mapInArrow(_collisions(bands_for(SIMILARITY, RECALL)), _PLACED)
         .repartition("band")
-        .sortWithinPartitions("band", "doc", "at")
-        .mapInArrow(_first_places, "doc bigint, at int, first_doc bigint, first_at int")
+        .sortWithinPartitions("band", "doc", "place")
+        .mapInArrow(_first_places, "doc bigint, place bigint, first_doc bigint, first_place bigint")
         .distinct()
     )
-    places = links.select("doc", "at").unionByName(links.select(F.col("first_doc").alias("doc"), F.col("first_at").alias("at")))
-    wanted = places.distinct().groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list("at").alias("places"))
+    places = links.select("doc", "place").unionByName(links.select(F.col("first_doc").alias("doc"), F.col("first_place").alias("place")))
+    wanted = places.distinct().groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list("place").alias("places"))
     sets = checkpointed(
         docs.join(wanted, "doc_id")
         .select("doc_id", "text", "places")
         .mapInArrow(
-            _paragraph_sets, "doc bigint, at int, words int, start bigint, end bigint, class bigint, grams array<bigint>"
+            _paragraph_sets, "doc bigint, place bigint, words int, start bigint, end bigint, class bigint, grams array<bigint>"
         )
     )
     # Equal paragraphs are one class; only colliding classes that differ are left to compare.
-    own = sets.select("doc", "at", F.col("class").alias("a"))
-    other = sets.select(F.col("doc").alias("first_doc"), F.col("at").alias("first_at"), F.col("class").alias("b"))
-    differ = links.join(own, ["doc", "at"]).join(other, ["first_doc", "first_at"]).where("a <> b").select("a", "b").distinct()
+    own = sets.select("doc", "place", F.col("class").alias("a"))
+    other = sets.select(F.col("doc").alias("first_doc"), F.col("place").alias("first_place"), F.col("class").alias("b"))
+    differ = links.join(own, ["doc", "place"]).join(other, ["first_doc", "first_place"]).where("a <> b").select("a", "b").distinct()
     grams = sets.groupBy("class").agg(F.first("grams").alias("grams"))
     both = F.size(F.array_intersect("grams", "others"))
     edges = (
@@ -203,10 +238,61 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
         .select("a", "b")
     )
     placed = sets.drop("grams").join(components(edges).withColumnRenamed("node", "class"), "class", "left")
-    placed = placed.withColumn("component", F.coalesce("root", "class")).drop("root", "class")
-    first = placed.groupBy("component").agg(F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-    kept = (F.struct("doc", "at") == F.col("first")).alias("kept")
-    return placed.join(first.where("n > 1"), "component").select("doc", "at", "words", "start", "end", "component", kept)
+    at = F.floor(F.col("place") / KINDS).cast("int").alias("at")
+    placed = placed.select("doc", at, "words", "start", "end", F.coalesce("root", "class").alias("component"))
+    # A line and the block around it can be one component; only what lies beyond its first place repeats it.
+    first = placed.groupBy("component").agg(
+        F.min(F.struct("doc", "at", "words")).alias("first"), F.max(F.struct("doc", "at")).alias("last")
+    )
+    beyond = lambda doc, at: (doc > F.col("first.doc")) | (at >= F.col("first.at") + F.col("first.words"))
+    return (
+        placed.join(first.where(beyond(F.col("last.doc"), F.col("last.at"))), "component")
+        .select("doc", "at", "words", "start", "end", "component", (~beyond(F.col("doc"), F.col("at"))).alias("kept"))
+    )
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the repeated paragraphs of each document, which come sorted by it."""
+    for doc, rows in rows_by_key(batches, "doc"):
+        rows.sort(key=lambda r: (-r["words"], r["at"]))
+        low = min(r["at"] for r in rows)
+        held = np.full(max(r["at"] + r["words"] for r in rows) - low + 1, -1)
+        for i, row in enumerate(rows):
+            held[row["at"] - low : row["at"] - low + row["words"]] = i
+        starts = {r["at"] - low: r["start"] for r in rows}
+        ends = {r["at"] - low + r["words"]: r["end"] for r in rows}
+        cuts = np.flatnonzero(np.diff(held, prepend=-1))
+        parts = [(a, z, rows[held[a]]) for a, z in zip(cuts[:-1].tolist(), cuts[1:].tolist()) if held[a] >= 0]
+        passages: list[list[tuple]] = []
+        for part in parts:
+            if passages and passages[-1][-1][1] == part[0]:
+                passages[-1].append(part)
+            else:
+                passages.append([part])
+        out = []
+        for passage in passages:
+            if passage[-1][1] - passage[0][0] < MIN_WORDS:
+                continue
+            for kept, run in groupby(passage, key=lambda p: p[2]["kept"]):
+                run = list(run)
+                (a, _, head), (_, z, tail) = run[0], run[-1]
+                # Where a shorter paragraph took a part's end, that one's bound holds, less the space between.
+                start = head["start"] if a + low == head["at"] else ends[a] + 1
+                end = tail["end"] if z + low == tail["at"] + tail["words"] else starts[z] - 1
+                out.append((doc, a + low, z - a, start, end, sorted({p[2]["component"] for p in run}), not kept))
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _PASSAGE.values())], list(_PASSAGE))
+
+
+_PASSAGE = {
+    "doc_id": pa.int64(),
+    "first_word": pa.int64(),
+    "n_words": pa.int64(),
+    "start": pa.int64(),
+    "end": pa.int64(),
+    "components": pa.list_(pa.int64()),
+    "removed": pa.bool_(),
+}
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -215,24 +301,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``removed`` tells later occurrences from the first, which stays; a passage that is partly one
     and partly the other has a row for each part.
     """
-    order = Window.partitionBy("doc").orderBy("at")
-    apart = F.coalesce(F.lag(F.col("at") + F.col("words")).over(order) != F.col("at"), F.lit(True))
-    turned = F.coalesce(F.lag("kept").over(order) != F.col("kept"), F.lit(True))
     return (
         repeated_paragraphs(docs)
-        .withColumns({"apart": apart.cast("int"), "turned": (apart | turned).cast("int")})
-        .withColumns({"passage": F.sum("apart").over(order), "run": F.sum("turned").over(order)})
-        .withColumn("length", F.sum("words").over(Window.partitionBy("doc", "passage")))
-        .where(F.col("length") >= MIN_WORDS)
-        .groupBy("doc", "run", "kept")
-        .agg(
-            F.min("at").alias("first_word"),
-            F.sum("words").alias("n_words"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.array_sort(F.collect_set("component")).alias("components"),
+        .repartition("doc")
+        .sortWithinPartitions("doc")
+        .mapInArrow(
+            _passages,
+            "doc_id bigint, first_word bigint, n_words bigint, start bigint, end bigint, components array<bigint>, removed boolean",
         )
-        .select(F.col("doc").alias("doc_id"), "first_word", "n_words", "start", "end", "components", (~F.col("kept")).alias("removed"))
     )
 
 

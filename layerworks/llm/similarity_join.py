@@ -126,7 +126,7 @@ def _pack_sets(bits: int):
     return scan
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, list[dict]]]:
+def rows_by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, list[dict]]]:
     """Rows of each key, from batches sorted by it."""
     held, last = [], None
     for batch in batches:
@@ -142,7 +142,7 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int,
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send n-grams that several sets hold back to their packs, with their counts."""
-    for bucket, rows in _groups(batches, "bucket"):
+    for bucket, rows in rows_by_key(batches, "bucket"):
         if bucket < 0:
             for row in rows:
                 yield _packed([tuple(row[n] for n in _NAMES)])
@@ -169,7 +169,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Classes with enough shared n-grams for a partner, rarest n-grams first."""
-    for _, rows in _groups(batches, "pack"):
+    for _, rows in rows_by_key(batches, "pack"):
         head = next(r for r in rows if r["bucket"] < 0)
         classes, sizes = np.frombuffer(head["grams"], np.int64), np.frombuffer(head["owners"], np.uint32)
         rows = [r for r in rows if r["bucket"] >= 0]

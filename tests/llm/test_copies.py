@@ -99,6 +99,28 @@ def test_paragraphs_do_not_depend_on_the_texts_beside():
         assert spans(texts[i - 1 : i + 2], 1) == spans(["", texts[i], texts[0]], 1) == alone
 
 
+def test_edited_paragraphs_are_found_between_other_ones(spark):
+    rows = []
+    for p in range(30):
+        paragraph = prose(100 + p, 60)
+        wrapped = edited(paragraph, [34]).split(" ")
+        rows += [
+            (10 * p, f"{prose(1000 + p, 40)}\n{paragraph}\n{prose(2000 + p, 30)}"),
+            (10 * p + 1, f"{prose(3000 + p, 25)}\n{edited(paragraph, [30])}\n{prose(4000 + p, 50)}"),
+            (10 * p + 2, f"{prose(5000 + p, 25)}\n\n" + "\n".join(" ".join(wrapped[i : i + 12]) for i in range(0, 60, 12)) + f"\n\n{prose(6000 + p, 9)}"),
+        ]
+    docs = frame(spark, rows)
+    cut = {r["doc_id"]: r["text"].split() for r in repeated_passages.cut_repeats(docs).collect()}
+    whole = 0
+    for doc, text in rows:
+        first, last = (text.split("\n")[i].split() for i in (0, -1))
+        # A similar piece may reach a few words into what stands beside the paragraph.
+        assert cut[doc][: len(first) - 4] == first[:-4] and cut[doc][4 - len(last) :] == last[4:]
+        assert doc % 10 or cut[doc] == text.split()
+        whole += doc % 10 > 0 and len(cut[doc]) <= len(first) + len(last) + 20
+    assert whole >= 58
+
+
 def test_bands_reach_the_wanted_recall():
     n = repeated_passages.bands_for(0.8, 0.99)
     assert 1 - 0.2**n >= 0.99 > 1 - 0.2 ** (n - 1)
