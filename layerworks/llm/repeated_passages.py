@@ -5,8 +5,8 @@ They are long enough to stay similar when words change.  Content gives short pie
 a word pair's hash is the smallest of its neighbourhood, so a passage inside a paragraph is divided
 alike wherever it stands.  Its ends can share a piece with what surrounds it and stay outside.
 
-Paragraphs whose MinHash bands collide are compared by the exact Jaccard similarity of their word
-n-grams, and so are pieces; those that reach ``SIMILARITY`` are linked, and what is linked forms a
+Paragraphs whose MinHash bands collide with others are all compared by the exact Jaccard similarity of
+their word n-grams, and so are pieces; those that reach ``SIMILARITY`` are linked, and what is linked forms a
 component.  The first of a component (by document id, then place) stays.  Where repeated pieces and
 paragraphs overlap, the shortest decides, so a piece that occurs first inside a later paragraph
 stays.  Neighbouring repeats are joined, and runs of at least ``MIN_WORDS`` words are passages.
@@ -26,13 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerworks.llm.components import components
 from layerworks.llm.lineage import checkpointed
-from layerworks.llm.similarity_join import rows_by_key
+from layerworks.llm.similarity_join import PERCENT, linked_sets, rows_by_key
 from layerworks.llm.words import SPACED_LOWER, Words, mix, shingles, text_chunks
 
 WIDTH = 5
-SIMILARITY = 0.8
+SIMILARITY = PERCENT / 100
 RECALL = 0.99
 NEIGHBOURS = 5
 MIN_WORDS = 20
@@ -225,21 +224,16 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
             _paragraph_sets, "doc bigint, place bigint, words int, start bigint, end bigint, class bigint, grams array<bigint>"
         )
     )
-    # Equal paragraphs are one class; only colliding classes that differ are left to compare.
+    # Equal paragraphs are one class.  Bands only name the first place they collide with, so all classes
+    # that collide with another one are compared with each other.
     own = sets.select("doc", "place", F.col("class").alias("a"))
     other = sets.select(F.col("doc").alias("first_doc"), F.col("place").alias("first_place"), F.col("class").alias("b"))
-    differ = links.join(own, ["doc", "place"]).join(other, ["first_doc", "first_place"]).where("a <> b").select("a", "b").distinct()
-    grams = sets.groupBy("class").agg(F.first("grams").alias("grams"))
-    both = F.size(F.array_intersect("grams", "others"))
-    edges = (
-        differ.join(grams.withColumnRenamed("class", "a"), "a")
-        .join(grams.select(F.col("class").alias("b"), F.col("grams").alias("others")), "b")
-        .where(both >= SIMILARITY * (F.size("grams") + F.size("others") - both))
-        .select("a", "b")
-    )
-    placed = sets.drop("grams").join(components(edges).withColumnRenamed("node", "class"), "class", "left")
+    differ = links.join(own, ["doc", "place"]).join(other, ["first_doc", "first_place"]).where("a <> b")
+    colliding = differ.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    grams = sets.join(colliding, "class", "left_semi").groupBy("class").agg(F.first("grams").alias("grams"))
+    placed = sets.drop("grams").join(linked_sets(checkpointed(grams)), "class", "left")
     at = F.floor(F.col("place") / KINDS).cast("int").alias("at")
-    placed = placed.select("doc", at, "words", "start", "end", F.coalesce("root", "class").alias("component"))
+    placed = placed.select("doc", at, "words", "start", "end", F.coalesce("grp", "class").alias("component"))
     # A line and the block around it can be one component; only what lies beyond its first place repeats it.
     first = placed.groupBy("component").agg(
         F.min(F.struct("doc", "at", "words")).alias("first"), F.max(F.struct("doc", "at")).alias("last")

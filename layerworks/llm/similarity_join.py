@@ -22,7 +22,7 @@ NULL and empty texts have empty sets and link with nothing.  Documents need dist
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +87,18 @@ def _packed(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], _NAMES)
 
 
-def _pack_sets(bits: int):
+def _sets_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
+    for _, texts in text_chunks(batches, "text"):
+        yield [(_class_of(grams), grams) for grams in text_sets(texts)]
+
+
+def _stored_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
+    for batch in batches:
+        grams = [np.asarray(x.values).view(np.uint64) for x in batch.column("grams")]
+        yield list(zip(batch.column("class").to_pylist(), grams))
+
+
+def _pack_sets(bits: int, read: Callable):
     """Deal every class's n-grams into 2**bits buckets by hash; a task sends a class once."""
 
     def flush(pack: int, classes: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -109,17 +120,16 @@ def _pack_sets(bits: int):
         pack = TaskContext.get().partitionId() << 24
         seen: set[int] = set()
         classes, sets, held = [], [], 0
-        for _, texts in text_chunks(batches, "text"):
-            for grams in text_sets(texts):
-                own = _class_of(grams)
+        for found in read(batches):
+            for own, grams in found:
                 if len(grams) and own not in seen:
                     seen.add(own)
                     classes.append(own)
                     sets.append(grams)
                     held += len(grams)
-            if held >= PACK:
-                yield flush(pack, classes, sets)
-                classes, sets, held, pack = [], [], 0, pack + 1
+                if held >= PACK:
+                    yield flush(pack, classes, sets)
+                    classes, sets, held, pack = [], [], 0, pack + 1
         if held:
             yield flush(pack, classes, sets)
 
@@ -194,13 +204,14 @@ def _collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def comparable_sets(docs: DataFrame, total: int) -> DataFrame:
+def comparable_sets(rows: DataFrame, total: int, read: Callable = _sets_of_texts) -> DataFrame:
     """One row per class that can have a partner: class, size, and its shared n-grams, rarest first.
 
-    ``total`` is the number of n-grams of all documents; it sets the number of buckets.
+    ``total`` is the number of n-grams of all rows; it sets the number of buckets.  ``read`` turns
+    batches of rows into lists of classes with their n-grams.
     """
     bits = max(4, (total // BUCKET).bit_length())
-    packed = docs.select("text").mapInArrow(_pack_sets(bits), _PACKED)
+    packed = rows.mapInArrow(_pack_sets(bits, read), _PACKED)
     counted = packed.repartition("bucket", F.when(F.col("bucket") < 0, F.col("pack"))).sortWithinPartitions("bucket")
     returned = counted.mapInArrow(_count_grams, _PACKED).repartition("pack").sortWithinPartitions("pack")
     sets = returned.mapInArrow(_collect_sets, "class bigint, size bigint, grams array<bigint>")
@@ -358,11 +369,17 @@ def linked_classes(sets: DataFrame) -> DataFrame:
     return single.select("class", "grp").unionByName(many.select("class", "grp"))
 
 
+def linked_sets(sets: DataFrame) -> DataFrame:
+    """Connect given sets (class, grams) that are similar enough: class, grp, the smallest class of its group."""
+    total = sets.agg(F.sum(F.size("grams"))).first()[0] or 0
+    return linked_classes(checkpointed(comparable_sets(sets.select("class", "grams"), total, _stored_sets)))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Every document's set size and component: doc_id, n_shingles, component_id (its smallest doc_id)."""
     classes = checkpointed(set_classes(docs))
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
-    sets = checkpointed(comparable_sets(docs, total))
+    sets = checkpointed(comparable_sets(docs.select("text"), total))
     grouped = (
         classes.where("n_shingles > 0")
         .join(linked_classes(sets), "class", "left")

@@ -7,7 +7,7 @@ import pytest
 
 from layerworks.llm import repeated_passages, similarity_join
 from layerworks.llm.components import components
-from layerworks.llm.words import SPACED_LOWER, Words
+from layerworks.llm.words import SPACED_LOWER, Words, mix
 from tests.llm.odd_texts import documents, edited, frame, prose
 
 
@@ -121,6 +121,25 @@ def test_edited_paragraphs_are_found_between_other_ones(spark):
     assert whole >= 58
 
 
+def test_near_copies_are_found_behind_others_that_share_a_phrase(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "RECALL", 0.5)
+    assert repeated_passages.bands_for(repeated_passages.SIMILARITY, repeated_passages.RECALL) == 1
+
+    def key(phrase):
+        words = Words([phrase.encode()], SPACED_LOWER)
+        grams = repeated_passages._grams(words, np.array([repeated_passages.LINE]))[0][1:]
+        return int(mix(grams + np.uint64(7919))[0])
+
+    phrase = min((prose(seed, 5) for seed in range(20000)), key=key)
+    rows = [(i, f"{prose(100 + i, 30)} {phrase} {prose(200 + i, 30)}") for i in range(5)]
+    rows += [(10 + i, edited(text, [12])) for i, text in rows[1:]]
+    found = repeated_passages.repeated_paragraphs(frame(spark, rows)).where("words = 65").collect()
+    groups = {}
+    for r in found:
+        groups.setdefault(r["component"], set()).add(r["doc"])
+    assert sorted(map(sorted, groups.values())) == [[i, 10 + i] for i in range(1, 5)]
+
+
 def test_bands_reach_the_wanted_recall():
     n = repeated_passages.bands_for(0.8, 0.99)
     assert 1 - 0.2**n >= 0.99 > 1 - 0.2 ** (n - 1)
