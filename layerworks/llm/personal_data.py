@@ -16,6 +16,10 @@ none, are rewritten each by its own text.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +43,7 @@ CLASSES = (
     "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
     "áéíóúàèìòùâêîôûäëïöü", "ÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄËÏÖÜ",
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+    "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ", "άέήίόύώ", "ΆΈΉΊΌΎΏ",
 )
 _ALL = "".join(CLASSES)
 _FIRST = [sum(map(len, CLASSES[:i])) for i, c in enumerate(CLASSES) for _ in c]
@@ -46,6 +51,25 @@ _SIZE = [len(c) for c in CLASSES for _ in c]
 _ROUNDS = 4
 
 
+def _other_classes() -> tuple[str, list[tuple[int, int]]]:
+    """Letters and digits outside ``CLASSES`` by script and case, parted by spaces, and long runs of one script as ranges."""
+    kind = lambda c: (unicodedata.name(chr(c), "?").split()[0].split("-")[0], unicodedata.category(chr(c)))
+    codes = [c for c in range(0x80, sys.maxunicode + 1) if unicodedata.category(chr(c))[0] in "LN" and chr(c) not in _ALL]
+    ranges, classes = [], {}
+    for _, run in groupby(enumerate(codes), key=lambda x: (x[1] - x[0], kind(x[1]))):
+        run = [c for _, c in run]
+        if len(run) >= 1000:
+            ranges.append((run[0], len(run)))
+        else:
+            classes.setdefault(kind(run[0]), []).extend(map(chr, run))
+    # A letter alone in its class would stay as it is; such letters replace each other.
+    alone = [c[0] for c in classes.values() if len(c) == 1]
+    return " ".join(["".join(c) for c in classes.values() if len(c) > 1] + ["".join(alone)]), ranges
+
+
+_OTHERS, _RANGES = _other_classes()
+
+
 def _shifted(text: Column, by: Column) -> Column:
     """Each character moved within its class, by an amount that depends on ``by`` and its place."""
     first, size = F.array(*map(F.lit, _FIRST)), F.array(*map(F.lit, _SIZE))
@@ -53,8 +77,18 @@ def _shifted(text: Column, by: Column) -> Column:
     def move(letter: Column, place: Column) -> Column:
         at = F.position(letter, F.lit(_ALL)) - 1
         start = F.get(first, at)
-        moved = start + F.pmod(at - start + F.pmod(F.xxhash64(by, place), F.lit(1 << 20)), F.get(size, at))
-        return F.when(at >= 0, F.substring(F.lit(_ALL), moved.cast("int") + 1, F.lit(1))).otherwise(letter)
+        step = F.pmod(F.xxhash64(by, place), F.lit(1 << 20))
+        moved = start + F.pmod(at - start + step, F.get(size, at))
+        out = F.when(at >= 0, F.substring(F.lit(_ALL), moved.cast("int") + 1, F.lit(1))).when(F.ascii(letter) < 128, letter)
+        for low, count in _RANGES:
+            code = F.lit(low) + F.pmod(F.ascii(letter) - low + step, F.lit(count))
+            other = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+            out = out.when(F.ascii(letter).between(low, low + count - 1), other)
+        beside = lambda side: F.call_function("substring_index", F.lit(_OTHERS), letter, F.lit(side))
+        before = F.substring_index(beside(1), " ", -1)
+        own = F.concat(before, letter, F.substring_index(beside(-1), " ", 1))
+        turned = F.substring(own, F.pmod(F.length(before) + step, F.length(own)).cast("int") + 1, F.lit(1))
+        return out.when(F.contains(F.lit(_OTHERS), letter), turned).otherwise(letter)
 
     return F.array_join(F.transform(F.split(text, ""), move), "")
 

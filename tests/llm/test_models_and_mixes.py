@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import re
+import unicodedata
 from collections import Counter
 from pathlib import Path
 
@@ -65,6 +66,19 @@ def test_surrogates_keep_form_distinctness_and_coreference(spark):
     assert names[1] == names[2] != "Mr. Smith" and re.fullmatch(r"Mrs\. [A-Z][a-z]{5}a", names[0])
 
 
+def test_surrogates_replace_letters_of_every_script(spark):
+    # People below are made up for the test.
+    names = ["Παπαδοπουλος", "Սարգսյան", "Łukaszewicz"]
+    mails = ["γιωργος", "محمود", "王小明", "김철수", "दिनश", "ａｂｃ"]
+    rows = [(i, f"Dr {n} came.") for i, n in enumerate(names)] + [(10 + i, f"Write to {m}@example.org now") for i, m in enumerate(mails)]
+    out = {r["doc_id"]: r["text"] for r in personal_data.replace_personal_data(frame(spark, rows), "key").collect()}
+    script = lambda c: (unicodedata.name(c).split()[0].split("-")[0], unicodedata.category(c))
+    for doc, text in rows:
+        old, new = (t.split()[1 if doc < 10 else 2].split("@")[0] for t in (text, out[doc]))
+        assert old != new and list(map(script, old)) == list(map(script, new)), (old, new)
+        assert sum(a == b for a, b in zip(old, new)) <= len(old) / 2
+
+
 def test_archives_hold_linked_records(spark, scratch_dir):
     page = '<html lang="en"><title>A &amp; B</title><script>x("</p>")</script><p>One<b>two</b></p><a href="/x?a=1&amp;b=2">go</a></html>'
     pages = spark.createDataFrame([(1, "http://a.example/", page), (2, None, None), (3, "http://b.example/", "")], "page_id bigint, url string, html string")
