@@ -6,6 +6,7 @@ the same case, script and sound (vowels stay vowels), digits become digits, ever
 Titles and a name's last letter are kept, and with them the gender they show.  IP addresses stay
 valid, and a card number passes its checksum exactly if the original did.
 
+A name is replaced word by word, and its words also where the same document has them without a title.
 Equal originals get equal surrogates everywhere, and different originals different ones, because a
 permutation never maps two values to one.  A surrogate that is itself an original somewhere in the
 corpus is permuted again until it is not, which keeps both properties.
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from layerworks.llm.lineage import checkpointed
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_TITLE = "(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Mlle|Sra?|Señora?|Г-н|Г-жа)"
 #: Kinds in order of precedence, with the pattern of each.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -33,8 +35,10 @@ PATTERNS = {
     "card": r"(?<![\p{L}\d])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\p{L}\d])",
     "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)|(?<![\p{L}\d])\+\d{8,15}(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": r"\b(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Mlle|Sra?|Señora?|Г-н|Г-жа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": rf"\b{_TITLE}\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
+#: A word that can be a name's; it is one where the document also has it after a title.
+BARE = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+(?![\p{L}\p{N}])"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 #: Sets of characters that replace each other.
@@ -150,17 +154,11 @@ def _phone(text: Column, key: str) -> Column:
     return F.concat(country, permuted(F.substring(text, F.length(country) + 1, F.length(text)), key))
 
 
-def _name(text: Column, key: str) -> Column:
-    words = F.split(text, " ")
-    moved = F.transform(words, lambda w, i: F.when(i == 0, w).otherwise(_letters_and_last(w, key)))
-    return F.array_join(moved, " ")
-
-
-_SURROGATES = {"email": _email, "ip": _ip, "card": _card, "phone": _phone, "identity": permuted, "name": _name}
+_SURROGATES = {"email": _email, "ip": _ip, "card": _card, "phone": _phone, "identity": permuted, "name": _letters_and_last}
 
 
 def kind_of(entity: Column) -> Column:
-    """The first kind whose pattern matches the whole entity."""
+    """The first kind whose pattern matches the whole entity; a name's words match none and are names."""
     out = F.lit("name")
     for kind, pattern in reversed(PATTERNS.items()):
         out = F.when(entity.rlike(f"^(?:{pattern})$"), kind).otherwise(out)
@@ -175,7 +173,7 @@ def surrogate(kind: Column, entity: Column, key: str) -> Column:
 
 
 def surrogates(entities: DataFrame, key: str, walks: int = 8) -> DataFrame:
-    """Surrogate of every distinct entity: entity, kind, surrogate.
+    """Surrogate of every distinct entity: entity, kind, surrogate.  Names come as single words.
 
     Surrogates that are entities themselves are permuted again, at most ``walks`` times; one that
     still clashes then (a very short name can) gets a keyed suffix.
@@ -207,23 +205,36 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     text = F.col("text")
     some = docs.where(_present(text))
     row = F.xxhash64("doc_id", "text")
-    found = checkpointed(
-        some.select(row.alias("_row"), F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))).alias("entity"))
-    )
+    entity = F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))).alias("entity")
+    words = F.filter(F.split("entity", " "), lambda w: ~w.rlike(rf"^{_TITLE}\.?$"))
+    parts = F.when(F.col("entity").rlike(f"^(?:{PATTERNS['name']})$"), words).otherwise(F.array("entity"))
+    found = checkpointed(some.select(row.alias("_row"), entity).select("_row", F.explode(parts).alias("entity")).distinct())
     known = surrogates(found, key)
     by_row = (
-        found.distinct()
-        .join(known, "entity")
+        found.join(known, "entity")
         .groupBy("_row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_known"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_known"),
+            F.bool_or(F.col("kind") == "name").alias("_named"),
+        )
     )
-    matches = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: F.element_at("_known", m))
-    rewritten = F.array_join(F.zip_with(F.split(text, ANY, -1), matches, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
+
+    def replaced(match: Column) -> Column:
+        by_word = F.transform(F.split(match, " "), lambda w: F.coalesce(F.element_at("_known", w), w))
+        return F.coalesce(F.element_at("_known", match), F.array_join(by_word, " "))
+
+    def rewritten(pattern: str) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+        places = F.filter(matches, lambda m: m.rlike(ANY) | F.map_contains_key("_known", m))
+        parts = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, m: F.concat(gap, F.coalesce(replaced(m), F.lit(""))))
+        return F.struct(F.array_join(parts, "").alias("text"), F.size(places).cast("bigint").alias("n"))
+
     changed = (
         some.withColumn("_row", row)
         .join(by_row, "_row")
-        .withColumns({"text": rewritten, "n_replaced": F.size(matches).cast("bigint")})
-        .drop("_row", "_known")
+        .withColumn("_new", F.when(F.col("_named"), rewritten(f"{ANY}|{BARE}")).otherwise(rewritten(ANY)))
+        .withColumns({"text": F.col("_new.text"), "n_replaced": F.col("_new.n")})
+        .drop("_row", "_known", "_named", "_new")
     )
     clean = docs.where(~F.coalesce(_present(text), F.lit(False))).withColumn("n_replaced", F.lit(0).cast("bigint"))
     return clean.unionByName(changed)

@@ -79,6 +79,15 @@ def test_surrogates_replace_letters_of_every_script(spark):
         assert sum(a == b for a, b in zip(old, new)) <= len(old) / 2
 
 
+def test_names_without_title_get_the_surrogates_of_titled_ones(spark):
+    # People below are made up for the test.
+    rows = [(1, "Dr Anna Keller said so. Then Keller added more, and Anna left the Kellerei. Prof. Keller stayed."), (2, "Keller is a word here; Mr. Braun is not.")]
+    out = {r["doc_id"]: r for r in personal_data.replace_personal_data(frame(spark, rows), "key").collect()}
+    found = re.fullmatch(r"Dr (\w+) (\w+) said so. Then (\w+) added more, and (\w+) left the Kellerei. Prof. (\w+) stayed.", out[1]["text"])
+    assert found[1] == found[4] != "Anna" and found[2] == found[3] == found[5] != "Keller"
+    assert out[1]["n_replaced"] == 4 and out[2]["n_replaced"] == 1 and out[2]["text"].startswith("Keller is a word here; Mr. ")
+
+
 def test_archives_hold_linked_records(spark, scratch_dir):
     page = '<html lang="en"><title>A &amp; B</title><script>x("</p>")</script><p>One<b>two</b></p><a href="/x?a=1&amp;b=2">go</a></html>'
     pages = spark.createDataFrame([(1, "http://a.example/", page), (2, None, None), (3, "http://b.example/", "")], "page_id bigint, url string, html string")
