@@ -176,7 +176,8 @@ def _first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-grams and extent of the paragraphs at the wanted places of each text."""
+    """Extent and class of the paragraphs at the wanted places of each text; a task sends a class's n-grams once."""
+    seen: set[int] = set()
     for rows, texts in text_chunks(batches, "text"):
         words = Words(texts, SPACED_LOWER)
         starts, ends, kinds = paragraphs(words)
@@ -191,6 +192,11 @@ def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         letters = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
         offset = letters[words.text_at[text]]
         sets = [np.unique(grams[a : z - WIDTH + 1]).view(np.int64) for a, z in zip((begin + shift).tolist(), (end + shift).tolist())]
+        classes = [int(mix(x.sum(keepdims=True).view(np.uint64))[0]) >> 1 for x in sets]
+        stored = []
+        for own, grams_of in zip(classes, sets):
+            stored.append(None if own in seen else grams_of)
+            seen.add(own)
         yield pa.RecordBatch.from_arrays(
             [
                 rows.column("doc_id").take(pa.array(text)),
@@ -198,8 +204,8 @@ def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 pa.array((end - begin).astype(np.int32)),
                 pa.array(letters[words.starts[begin]] - offset),
                 pa.array(letters[words.ends[end - 1]] - offset),
-                pa.array([int(mix(x.sum(keepdims=True).view(np.uint64))[0]) >> 1 for x in sets], pa.int64()),
-                pa.array(sets, pa.list_(pa.int64())),
+                pa.array(classes, pa.int64()),
+                pa.array(stored, pa.list_(pa.int64())),
             ],
             ["doc", "place", "words", "start", "end", "class", "grams"],
         )
@@ -230,7 +236,7 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     other = sets.select(F.col("doc").alias("first_doc"), F.col("place").alias("first_place"), F.col("class").alias("b"))
     differ = links.join(own, ["doc", "place"]).join(other, ["first_doc", "first_place"]).where("a <> b")
     colliding = differ.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    grams = sets.join(colliding, "class", "left_semi").groupBy("class").agg(F.first("grams").alias("grams"))
+    grams = sets.where("grams is not null").join(colliding, "class", "left_semi").groupBy("class").agg(F.first("grams").alias("grams"))
     placed = sets.drop("grams").join(linked_sets(checkpointed(grams)), "class", "left")
     at = F.floor(F.col("place") / KINDS).cast("int").alias("at")
     placed = placed.select("doc", at, "words", "start", "end", F.coalesce("grp", "class").alias("component"))
