@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerworks.llm import (
     archives,
+    collocations,
     decontamination,
     licenses,
     mixing,
@@ -15,11 +19,16 @@ from layerworks.llm import (
     quality_rules,
     secret_scan,
     similarity_join,
+    token_files,
+    whitening,
 )
 from layerworks.llm import repeated_passages as passages
+from layerworks.sources.tables import work_root
 
 #: Key of the surrogates in :func:`private_documents`; a deployment passes its own.
 SURROGATE_KEY = "documents"
+#: File in the folder ``TOKENIZER_DIR`` that :func:`tokenized_documents` encodes with.
+TOKENIZER = "byte_bpe_50k.json"
 #: When the crawl behind the page table is taken to have run.
 CAPTURED = "2024-01-01T00:00:00Z"
 
@@ -78,3 +87,24 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that occur in several documents, or several times in one."""
     return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.collocations(table(spark, folder, "documents").select("text", "lang"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in the files of token ids, with a checksum of its ids as read back."""
+    path = f"{work_root(spark)}/tokens-{uuid.uuid4().hex[:12]}"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    token_files.write_tokens(table(spark, folder, "documents"), path, tokenizer)
+    tokens = token_files.read_documents(spark, path)
+    size = (F.octet_length("tokens") / 4).cast("bigint")
+    return tokens.select("doc_id", "start", size.alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings on their four strongest components; a deviation beyond 64 bits is NULL."""
+    white = whitening.whiten(table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
