@@ -34,8 +34,10 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 #: Fingerprints that a task gathers before it counts them, and phrases before it adds them up.
-GATHERED = 4_000_000
-PHRASES = 1_000_000
+GATHERED = 3_000_000
+PHRASES = 600_000
+#: Text per bucket of fingerprints, in bytes; a task adds up one bucket at a time.
+BUCKET_BYTES = 8 << 20
 #: Most bits of the table of frequent fingerprints (128 MB), and the size of its segments.
 MOST_BITS = 1 << 30
 SEGMENT_BITS = 1 << 20
@@ -127,16 +129,23 @@ def frequent_bits(counts: DataFrame) -> Frequent:
     return Frequent(bits)
 
 
-def _counter(widths: tuple[int, ...], parts):
-    """Count fingerprints of the given widths; with ``parts``, only of n-grams whose word pairs are all in it."""
+def _counter(widths: tuple[int, ...], shift: int, parts):
+    """Count fingerprints of the given widths; with ``parts``, only of n-grams whose word pairs are all in it.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+    Fingerprints with equal leading bits leave as one row: a bucket, and the sorted fingerprints with
+    their counts as little-endian integers.
+    """
 
-        def sent() -> pa.RecordBatch:
-            prints, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts.astype(np.int64))], ["print", "n"])
+    def sent(held: list[np.ndarray]) -> pa.RecordBatch:
+        prints, counts = np.unique(np.concatenate(held), return_counts=True)
+        bucket = (prints >> np.uint64(shift)).astype(np.int64) if shift < 64 else np.zeros(len(prints), dtype=np.int64)
+        first = np.flatnonzero(np.diff(bucket, prepend=-1))
+        ends = np.append(first[1:], len(prints)).tolist()
+        cells = [[a[i:j].tobytes() for i, j in zip(first.tolist(), ends)] for a in (prints, counts.astype("<i8"))]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[first]), *(pa.array(c, pa.binary()) for c in cells)], ["bucket", "prints", "counts"])
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for grams in _chunks(batches):
             good = None
             if parts is not None:
@@ -151,17 +160,30 @@ def _counter(widths: tuple[int, ...], parts):
                 held.append(prints)
                 size += len(prints)
             if size >= GATHERED:
-                yield sent()
+                yield sent(held)
                 held, size = [], 0
         if size:
-            yield sent()
+            yield sent(held)
+
+    return run
+
+
+def _adder(least: int):
+    """Add up the counts of a bucket's fingerprints and keep those that reach ``least``."""
+
+    def run(bucket: pa.Table) -> pa.Table:
+        prints, counts = (np.frombuffer(b"".join(bucket.column(n).to_pylist()), dtype="<i8") for n in ("prints", "counts"))
+        order = np.argsort(prints)
+        prints = prints[order]
+        first = np.flatnonzero(np.concatenate(([True], prints[1:] != prints[:-1])))
+        return pa.table({"print": prints[first][np.add.reduceat(counts[order], first) >= least]})
 
     return run
 
 
-def _frequent(docs: DataFrame, widths: tuple[int, ...], least: int, parts=None) -> DataFrame:
-    counts = docs.mapInArrow(_counter(widths, parts), "print bigint, n bigint")
-    return checkpointed(counts.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+def _frequent(docs: DataFrame, widths: tuple[int, ...], least: int, shift: int, parts=None) -> DataFrame:
+    packed = docs.mapInArrow(_counter(widths, shift, parts), "bucket bigint, prints binary, counts binary")
+    return checkpointed(packed.groupBy("bucket").applyInArrow(_adder(least), "print bigint"))
 
 
 def _phrase_counter(frequent):
@@ -217,9 +239,11 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     A row with the empty phrase and no words holds all words of the language.
     """
     context = docs.sparkSession.sparkContext
-    short = _frequent(docs, (1, 2), least)
+    size = docs.agg(F.sum(F.octet_length("text")).alias("size")).first()["size"] or 0
+    shift = 64 - min(40, (size // BUCKET_BYTES).bit_length())
+    short = _frequent(docs, (1, 2), least, shift)
     pairs = context.broadcast(frequent_bits(short))
-    long = _frequent(docs, tuple(range(3, LONGEST + 1)), least, pairs)
+    long = _frequent(docs, tuple(range(3, LONGEST + 1)), least, shift, pairs)
     found = context.broadcast(frequent_bits(short.unionByName(long)))
     counts = docs.mapInArrow(_phrase_counter(found), "lang string, words int, phrase string, n bigint")
     counts = counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))

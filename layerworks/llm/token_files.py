@@ -34,7 +34,7 @@ from layerworks.llm.tokenizing import encoder
 from layerworks.llm.words import as_bytes
 
 #: Bytes of text in a block; a longer document forms a block by itself.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:

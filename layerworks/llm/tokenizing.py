@@ -16,7 +16,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Pieces used last that a worker remembers at least (and twice as many at most), and the longest, in bytes.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 64
 
 
@@ -85,16 +85,19 @@ class Encoder:
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        known.update((p, older[p]) for p in pieces if p not in known and p in older)
-        new = [p for p in pieces if p not in known]
-        joined = [p for p in new if p[0] in b" \n" and 0x21 <= p[-1] < 0x7F]
-        apart = [p for p in new if not (p[0] in b" \n" and 0x21 <= p[-1] < 0x7F)]
-        found = dict(zip(apart, self._ids(apart)))
-        if joined:
-            found |= zip(joined, self._joined_ids(joined))
-        known.update((p, i) for p, i in found.items() if len(p) <= LONGEST_REMEMBERED)
-        return [known[p] if p in known else found[p] for p in pieces]
+        ids = list(map(self.known.get, pieces))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        for i in missing:
+            ids[i] = self.older.get(pieces[i])
+        new = [i for i in missing if ids[i] is None]
+        joined = [i for i in new if pieces[i][0] in b" \n" and 0x21 <= pieces[i][-1] < 0x7F]
+        apart = [i for i in new if not (pieces[i][0] in b" \n" and 0x21 <= pieces[i][-1] < 0x7F)]
+        for places, encode in ((joined, self._joined_ids), (apart, self._ids)):
+            if places:
+                for i, found in zip(places, encode([pieces[i] for i in places])):
+                    ids[i] = found
+        self.known.update((pieces[i], ids[i]) for i in missing if len(pieces[i]) <= LONGEST_REMEMBERED)
+        return ids
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
@@ -108,7 +111,7 @@ class Encoder:
         bounds = bounds[np.concatenate(([True], bounds[1:] != bounds[:-1]))]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(joined)])
         coded = pieces.dictionary_encode()
-        ids = self._look_up(coded.dictionary.to_pylist())
+        ids = self._look_up(_cells(coded.dictionary))
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         which = coded.indices.to_numpy()
         flat = gather(np.frombuffer(b"".join(ids), dtype="<u4"), (np.cumsum(sizes) - sizes)[which], sizes[which])
@@ -117,6 +120,13 @@ class Encoder:
         return flat, np.diff(places, prepend=0)
 
 
+def _cells(column: pa.Array) -> list[bytes]:
+    """The values of a large binary column that starts at its buffers' start and has no NULLs."""
+    _, bounds, raw = column.buffers()
+    at, raw = np.frombuffer(bounds, dtype=np.int64)[: len(column) + 1].tolist(), raw.to_pybytes() if raw else b""
+    return [raw[a:b] for a, b in zip(at, at[1:])]
+
+
 @functools.lru_cache(maxsize=1)
 def encoder(settings: str) -> Encoder:
     """The worker's encoder, which stays from task to task."""
