@@ -34,7 +34,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 #: Fingerprints that a task gathers before it counts them, and phrases before it adds them up.
-GATHERED = 3_000_000
+GATHERED = 2_000_000
 PHRASES = 600_000
 #: Text per bucket of fingerprints, in bytes; a task adds up one bucket at a time.
 BUCKET_BYTES = 8 << 20
@@ -90,7 +90,8 @@ class Grams:
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Grams]:
-    for batch, texts in text_chunks(batches, "text"):
+    small = (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500))
+    for batch, texts in text_chunks(small, "text"):
         yield Grams(texts, batch.column("lang").to_pylist())
 
 

@@ -218,6 +218,11 @@ def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents without any benchmark passage; columns and order of columns stay."""
-    hit = contaminated_words(docs, items).where(F.size("spans") > 0).select(F.col("doc_id").alias("_hit_id"))
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["_hit_id"]), "left_anti")
+    """Documents without any benchmark passage; columns and order of columns stay.
+
+    Each row is judged by its own text, whatever its id; rows without text stay.
+    """
+    digest = F.sha2(F.col("text").cast("binary"), 256)
+    hit = contaminated_words(docs.where("text is not null").select(digest.alias("doc_id"), "text"), items)
+    hit = hit.where(F.size("spans") > 0).select(F.col("doc_id").alias("_hit"))
+    return docs.join(hit, digest == hit["_hit"], "left_anti")

@@ -391,6 +391,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """Documents without those linked to one of a smaller id; rows without an id stay."""
-    extra = similar_documents(docs.where("doc_id is not null")).where("component_id < doc_id")
-    return docs.join(extra.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents without those linked to one of a smaller id; rows without an id stay.
+
+    Rows that share an id but not their text are judged apart; copies of a row stay or go together.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    known = docs.where("doc_id is not null").select(key.alias("doc_id"), "text")
+    extra = similar_documents(known).where("component_id < doc_id").select("doc_id.*")
+    same = (docs["doc_id"] == extra["doc_id"]) & (F.xxhash64(docs["text"]) == extra["text_hash"])
+    return docs.join(extra, same, "left_anti")

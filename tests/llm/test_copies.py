@@ -63,6 +63,13 @@ def test_one_document_of_each_group_stays(spark):
     assert similarity_join.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_rows_sharing_an_id_are_judged_by_their_text(spark):
+    base = prose(50, 150)
+    rows = [(1, base), (2, edited(base, [3])), (2, prose(51, 150)), (2, None), (3, prose(52, 150)), (3, prose(52, 150))]
+    kept = similarity_join.keep_one_of_each(frame(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[2:]], key=str)
+
+
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(i, 200 + (i - 199) % 9) for i in range(200, 209)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(edges + [(5, 5), (None, 3)], "a bigint, b bigint")).collect()}

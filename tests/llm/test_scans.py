@@ -144,3 +144,14 @@ def test_random_tokens_pass_and_patterned_ones_do_not(spark):
     value = {r[0]: r[1] for r in rows.select("token", secret_scan.randomness(rows["token"])).collect()}
     assert sum(value[t] < 0.05 for t in digests) < 20
     assert all(value[t] < 1e-4 for t in patterned)
+
+
+def test_only_rows_with_benchmark_text_are_removed(spark):
+    passage = prose(11, 40)
+    clean = [(None, prose(21, 60)), (None, None), (5, prose(22, 60)), (5, ""), (6, prose(23, 8))]
+    dirty = [(None, f"{prose(24, 20)} {passage}"), (5, passage), (7, passage), (7, passage)]
+    docs = frame(spark, clean + dirty)
+    items = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    kept = decontamination.remove_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=str) == sorted(clean, key=str)
