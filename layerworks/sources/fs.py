@@ -7,6 +7,8 @@ for whatever store the cluster is configured with (HDFS, S3A, ABFS, local).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +44,18 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def rename_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Move many entries of one file system, in order; each target folder is made once."""
+    if not moves:
+        return
+    fs, path = _fs(spark, moves[0][0]), _jvm(spark).org.apache.hadoop.fs.Path
+    for parent in {dst.rstrip("/").rsplit("/", 1)[0] for _, dst in moves}:
+        fs.mkdirs(path(parent))
+    for src, dst in moves:
+        if not fs.rename(path(src), path(dst)):
+            raise OSError(f"could not move {src} to {dst}")
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete a directory this library created itself (staging output of a failed write)."""
     fs = _fs(spark, path)

@@ -33,7 +33,10 @@ from layerworks.sources import fs
 
 SCHEMA_FILE = "_schema.json"
 RETIRED_SUFFIX = ".retired"
+_EXCHANGE = "_exchange.json"
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
+#: Column that holds the UTC date by which a table's folders are named.
+DATE_PARTITION = "date_partition"
 _PARTITION_MARK = "partition"
 _TIMESTAMP_TYPE_KEY = "spark.sql.parquet.outputTimestampType"
 
@@ -260,11 +263,33 @@ def _write_files(
     return dict(obs.get)
 
 
-def append_evolve(df: DataFrame, path: str, max_records_per_file: int | None = None) -> WriteResult:
-    """Append a batch; new columns join the table, conflicting types are refused up front."""
+def _marked(schema: StructType, partition_by: Sequence[str]) -> StructType:
+    """The schema with the columns that name the table's folders marked."""
+    return StructType([StructField(f.name, f.dataType, True, {_PARTITION_MARK: f.name in partition_by}) for f in schema.fields])
+
+
+def _joined_schema(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StructType:
+    """Schema of a table after the frame's rows join it; ``partition_by`` counts for a new table only."""
+    old = _declared(df.sparkSession, path)
+    schema = merged_schema(old, df.schema)
+    if old is None and partition_by:
+        schema = _marked(schema, partition_by)
+    missing = [c for c in partition_columns(schema) if c not in df.columns]
+    if missing:
+        raise SchemaConflict("the table's folders are named by columns the rows lack: " + ", ".join(missing))
+    return schema
+
+
+def append_evolve(
+    df: DataFrame, path: str, max_records_per_file: int | None = None, partition_by: Sequence[str] = ()
+) -> WriteResult:
+    """Append a batch; new columns join the table, conflicting types are refused up front.
+
+    ``partition_by`` lays out a new table; one that exists keeps its layout.
+    """
     spark = df.sparkSession
     restore(spark, path)
-    schema = merged_schema(_declared(spark, path), df.schema)
+    schema = _joined_schema(df, path, partition_by)
     _save_schema(spark, path, schema)
     metrics = _write_files(
         df, path, "append", partition_by=partition_columns(schema), max_records_per_file=max_records_per_file
@@ -272,27 +297,114 @@ def append_evolve(df: DataFrame, path: str, max_records_per_file: int | None = N
     return WriteResult(path, int(metrics.get("rows", 0)), metrics)
 
 
-def land_batch(df: DataFrame, path: str, name: str) -> None:
+def land_batch(df: DataFrame, path: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Append a batch as the folder ``name`` of the table, unless it is there already.
 
     The folder appears at once when all rows are written; a cut-off try leaves only hidden files.
+    A table laid out by columns takes a folder ``name`` in each folder that the batch has rows for.
+    They appear one after the other, and landing the same rows again adds those still missing.
+    ``partition_by`` lays out a new table.
+    """
+    spark = df.sparkSession
+    restore(spark, path)
+    root = path.rstrip("/")
+    landed, done = f"{root}/{name}", f"{root}/_landed/{name}"
+    if fs.exists(spark, landed) or fs.exists(spark, done):
+        return
+    schema = _joined_schema(df, path, partition_by)
+    _save_schema(spark, path, schema)
+    attempt = f"{root}/_attempt-{uuid.uuid4().hex[:12]}"
+    folders = partition_columns(schema)
+    _write_files(df.hint("rebalance", *folders) if folders else df, attempt, "errorifexists", partition_by=folders)
+    if not folders:
+        fs.rename(spark, attempt, landed)
+        return
+    parts = [part for part in _partition_folders(spark, attempt, len(folders)) if not fs.exists(spark, f"{root}/{part}/{name}")]
+    fs.rename_all(spark, [(f"{attempt}/{part}", f"{root}/{part}/{name}") for part in parts])
+    fs.write_text(spark, done, "")
+    fs.delete_tree(spark, attempt)
+
+
+def _partition_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Folders ``depth`` levels of 'column=value' names below ``path``, relative to it."""
+    names = [c.rstrip("/").rsplit("/", 1)[1] for c in fs.children(spark, path)]
+    names = [n for n in names if "=" in n]
+    if depth == 1:
+        return names
+    return [f"{n}/{rest}" for n in names for rest in _partition_folders(spark, f"{path}/{n}", depth - 1)]
+
+
+def replace_partitions(df: DataFrame, path: str, column: str) -> list[str]:
+    """Replace the stored rows of exactly those values of ``column`` that the frame holds.
+
+    The table has a folder for each value (few values, such as dates).  Others stay untouched, file
+    by file.  Replaced folders are kept as a retired copy, and one whose successor cannot take its
+    place is put back.  Returns the names of the replaced folders.
     """
     spark = df.sparkSession
     restore(spark, path)
-    landed = f"{path.rstrip('/')}/{name}"
-    if fs.exists(spark, landed):
+    root = path.rstrip("/")
+    schema = _joined_schema(df, path, [column])
+    if partition_columns(schema) != [column]:
+        raise SchemaConflict(f"the table is not laid out by {column}")
+    staging = f"{root}.staging-{uuid.uuid4().hex[:12]}"
+    try:
+        _write_files(df.hint("rebalance", column), staging, "errorifexists", partition_by=[column])
+        _save_schema(spark, path, schema)
+        parts = _partition_folders(spark, staging, 1)
+        retired = retire_dir(path, run_time())
+        old = sorted(set(parts) & set(_partition_folders(spark, root, 1)))
+        try:
+            fs.rename_all(spark, [(f"{root}/{part}", f"{retired}/{part}") for part in old])
+            fs.rename_all(spark, [(f"{staging}/{part}", f"{root}/{part}") for part in parts])
+        except Exception:
+            lost = set(_partition_folders(spark, retired, 1)) - set(_partition_folders(spark, root, 1))
+            fs.rename_all(spark, [(f"{retired}/{part}", f"{root}/{part}") for part in sorted(lost)])
+            raise
+    finally:
+        fs.delete_tree(spark, staging)
+    return parts
+
+
+def replace_files(df: DataFrame, path: str, files: Sequence[str], schema: StructType) -> int:
+    """Replace some of a table's data files by the frame's rows and return their number; other files stay.
+
+    The new files are complete before the first old one is retired.  What is to be moved is noted
+    beforehand, so that the next write to the table finishes an exchange that was cut off.
+    """
+    spark = df.sparkSession
+    root = path.rstrip("/")
+    attempt = f"{root}/_attempt-{uuid.uuid4().hex[:12]}"
+    rows = int(_write_files(df, attempt, "errorifexists").get("rows", 0))
+    plan = {"files": list(files), "retired": retire_dir(path, run_time()), "attempt": attempt, "schema": schema.json()}
+    fs.write_text(spark, f"{root}/{_EXCHANGE}", json.dumps(plan))
+    _finish_exchange(spark, root)
+    return rows
+
+
+def _finish_exchange(spark: SparkSession, root: str) -> None:
+    note = f"{root}/{_EXCHANGE}"
+    text = fs.read_text(spark, note)
+    if not text:
         return
-    _save_schema(spark, path, merged_schema(_declared(spark, path), df.schema))
-    attempt = f"{path.rstrip('/')}/_attempt-{uuid.uuid4().hex[:12]}"
-    _write_files(df, attempt, "errorifexists")
-    fs.rename(spark, attempt, landed)
+    plan = json.loads(text)
+    for file in plan["files"]:
+        if fs.exists(spark, file):
+            fs.rename(spark, file, f"{plan['retired']}/{file.rsplit('/', 1)[1]}")
+    for file in fs.children(spark, plan["attempt"]):
+        name = file.rsplit("/", 1)[1]
+        if not name.startswith(("_", ".")):
+            fs.rename(spark, file, f"{root}/{name}")
+    _save_schema(spark, root, StructType.fromJson(json.loads(plan["schema"])))
+    fs.write_text(spark, note, "")
 
 
 def restore(spark: SparkSession, path: str) -> None:
-    """Put back the newest retired copy of a table whose overwrite was cut off."""
+    """Put back the newest retired copy of a table whose overwrite was cut off, and finish a cut-off exchange of files."""
     current = current_folder(spark, path)
     if current != path and fs.exists(spark, current):
         fs.rename(spark, current, path)
+    _finish_exchange(spark, path.rstrip("/"))
 
 
 def retire_dir(path: str, when: datetime) -> str:
@@ -410,7 +522,7 @@ def sized_write(
     return _staged_replace(df, path, schema, prepare=prepare, max_records_per_file=max_records_per_file)
 
 
-def partitioned_write(df: DataFrame, path: str, column: str, partition_column: str = "date_partition") -> WriteResult:
+def partitioned_write(df: DataFrame, path: str, column: str, partition_column: str = DATE_PARTITION) -> WriteResult:
     """Overwrite a table laid out by the UTC date of a timestamp column, one folder per date.
 
     An empty input is written unpartitioned so the table still reads back with its columns.
@@ -419,8 +531,7 @@ def partitioned_write(df: DataFrame, path: str, column: str, partition_column: s
 
     out = df.withColumn(partition_column, utc_date(F.col(column)))
     partition_by = () if out.isEmpty() else (partition_column,)
-    fields = merged_schema(None, out.schema).fields
-    schema = StructType([StructField(f.name, f.dataType, True, {_PARTITION_MARK: f.name in partition_by}) for f in fields])
+    schema = _marked(merged_schema(None, out.schema), partition_by)
     return _staged_replace(
         out, path, schema, prepare=lambda d: d.hint("rebalance", partition_column) if partition_by else d,
         partition_by=partition_by,

@@ -5,7 +5,7 @@ Each micro-batch is stamped with lineage (``_ingestion_timestamp`` is the micro-
 written to a folder of its own inside the bronze table, named by the query and the batch.  Spark
 records source progress in the checkpoint, and a micro-batch replayed after a failure finds
 or makes the same folder, so the table holds every landed row exactly once across stops and restarts.
-Other streams and batch appends can share the table.
+Other streams and batch appends can share the table, also one laid out by date.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from layerworks.functions.times import utc_date
 from layerworks.operators.lineage import PIPELINE_VERSION
-from layerworks.sources.tables import land_batch, read_table
+from layerworks.sources.tables import DATE_PARTITION, land_batch, read_table
 
 
 def read_landing(spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -45,16 +46,22 @@ def stream_ingest(
     source: str,
     location: str,
     available_now: bool = True,
+    date_column: str | None = None,
 ) -> StreamingQuery:
     """Append a landing stream to a bronze table, exactly once per landed row.
 
     ``available_now`` processes what has landed and stops (a scheduled run); otherwise the
     query keeps running.  Restarting with the same ``checkpoint`` resumes where it stopped.
+    With ``date_column``, rows go to a folder per UTC date of that column (``date_partition``).
     """
+    folders = [DATE_PARTITION] if date_column else []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        land_batch(_stamp(batch, source, location), table_path, f"batch-{query}-{batch_id}")
+        rows = _stamp(batch, source, location)
+        if date_column:
+            rows = rows.withColumn(DATE_PARTITION, utc_date(F.col(date_column)))
+        land_batch(rows, table_path, f"batch-{query}-{batch_id}", folders)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
