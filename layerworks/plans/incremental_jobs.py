@@ -6,22 +6,29 @@ A feed is worked through by landing period, oldest first, as scheduled runs woul
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerworks.functions.times import utc_date
+from layerworks.operators.cleaning import SALES_SPEC
+from layerworks.operators.drift import DriftGate
 from layerworks.operators.restatement import DailySales
+from layerworks.operators.running_profile import RunningProfile
 from layerworks.operators.upsert import upsert_customers
 from layerworks.plans import feeds, layers
 from layerworks.sources.tables import Lake, read_table
 
 
-def landed_periods(feed: DataFrame, unit: str) -> Iterator[tuple[str, DataFrame]]:
+SALES_NUMBERS = ("unit_price", "quantity", "total_amount")
+
+
+def landed_periods(feed: DataFrame, unit: str) -> Iterator[tuple[date, DataFrame]]:
     """The rows of each UTC landing period (``month``, ``quarter``, ...) that has some, oldest first, with its first day."""
     first_day = F.trunc(utc_date(F.col("landed_at")), unit)
     for day in sorted(r[0] for r in feed.select(first_day).distinct().collect()):
-        yield day.isoformat(), feed.where(first_day == F.lit(day))
+        yield day, feed.where(first_day == F.lit(day))
 
 
 def daily_sales_restatement(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -43,3 +50,28 @@ def customer_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
     columns = ["customer_id", "first_name", "last_name", "email", "phone", "address", "city", "state", "zip_code", "country"]
     stored = read_table(spark, path)
     return stored.select(*columns, "loyalty_tier", "preferences", "tags", "updated_at")
+
+
+def sales_values(feed: DataFrame) -> DataFrame:
+    """Cleaned sales columns of raw order lines, without lineage."""
+    return feed.select(*[rule.column(feed.schema).alias(c) for c, rule in SALES_SPEC.items()])
+
+
+def running_table_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Profile of all order lines landed up to each month, merged from one stored profile per month."""
+    profiles = RunningProfile(Lake.fresh(spark).path("quality", "sales_profiles"))
+    for month, lines in landed_periods(feeds.feed(spark, feeds_dir, feeds.ORDER_FEED), "month"):
+        profiles.add(sales_values(lines), month, list(SALES_SPEC), SALES_NUMBERS)
+    return profiles.read(spark).withColumnRenamed("period", "landed_month")
+
+
+def drift_gated_months(spark: SparkSession, months: Iterator[tuple[date, DataFrame]]) -> DataFrame:
+    """Offer months of cleaned order lines to a table that refuses drifting ones: drift and verdict per month and column."""
+    lake = Lake.fresh(spark)
+    gate = DriftGate(lake.path("silver", layers.SALES), lake.path("quality", "sales_values"), ("product_category", "order_status"), ("unit_price", "quantity"))
+    rows = []
+    for month, lines in months:
+        drifts, accepted = gate.offer(lines, f"landed-{month}")
+        records = lines.count()
+        rows += [(month, column, records, value, accepted) for column, value in drifts.items()]
+    return spark.createDataFrame(rows, "landed_month date, column_name string, batch_records bigint, drift double, accepted boolean")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from layerworks.operators.history import TRACKED_COLUMNS
-from layerworks.plans.reference_sql import LATE_ORDER_LINES_SQL, silver_customers_select, silver_sales_select
+from layerworks.plans.reference_sql import LATE_ORDER_LINES_SQL, SILVER_SALES_COLUMNS, silver_customers_select, silver_sales_select
 from layerworks.plans.sales_jobs_sql import CUSTOMER_HISTORY_SQL
 
 DAILY_SALES_SQL = f"""
@@ -42,3 +42,29 @@ LEFT JOIN {_latest('tags', _LATER)} tagged ON tagged.id = customer_id"""
 LATE_LINE_ALERTS_SQL = f"""
 SELECT *, CAST(landed_at AS DATE) AS landed_date, count(*) OVER (PARTITION BY CAST(landed_at AS DATE)) AS late_on_date
 FROM ({LATE_ORDER_LINES_SQL})"""
+
+USER_SESSIONS_SQL = """
+WITH seen AS (SELECT DISTINCT user_id, event_id, event_type, ts FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER near < INTERVAL 6 HOURS THEN 0 ELSE 1 END AS opens FROM seen
+  WINDOW near AS (PARTITION BY user_id ORDER BY ts)
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM marked)
+SELECT CAST(user_id AS BIGINT) AS user_id, min(ts) AS session_start, max(ts) AS session_end,
+  count(DISTINCT event_id) AS total_events, count(DISTINCT CASE WHEN event_type = 'purchase' THEN event_id END) AS purchases
+FROM numbered GROUP BY user_id, session"""
+
+_SALES = "(" + silver_sales_select(extra=" date_trunc('month', landed_at) AS month,") + ")"
+
+
+def _exact_profile(column: str, number: bool) -> str:
+    middle = f"CAST(median({column}) AS DOUBLE)" if number else "CAST(NULL AS DOUBLE)"
+    return f"""SELECT CAST(m.month AS DATE) AS landed_month, '{column}' AS column_name, count(*) AS total_records,
+  count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count, {middle} AS median
+FROM months m JOIN sales s ON s.month <= m.month GROUP BY m.month"""
+
+
+#: Exact figures; the stored sketches come close to the last two.
+TABLE_PROFILE_SQL = f"WITH sales AS {_SALES}, months AS (SELECT DISTINCT month FROM sales) " + " UNION ALL ".join(
+    _exact_profile(c, c in ("unit_price", "quantity", "total_amount")) for c in SILVER_SALES_COLUMNS
+)

@@ -14,10 +14,18 @@ from layerworks.operators.cleaning import clean_sales
 from layerworks.operators.gates import declared_columns
 from layerworks.operators.lineage import ingestion_lineage
 from layerworks.operators.quarantine import sales_faults
+from layerworks.operators.references import column_references
 from layerworks.plans import feeds, layers
 from layerworks.sources.tables import Lake, overwrite_evolve, read_table, run_time
 
 
+#: Tables whose columns are searched for references.
+LINKED_TABLES = (
+    "customer_feed", "customer_feed_evolved", "order_feed", "order_feed_typed", "lake_files", "expected_columns",
+    "customer", "supplier", "part", "orders", "lineitem", "nation", "region",
+)
+
+
 def _stored(df: DataFrame, lake: Lake, layer: str, name: str) -> DataFrame:
     path = lake.path(layer, name)
     overwrite_evolve(df, path)
@@ -84,3 +92,8 @@ def schema_gated_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
         "feed string, table_name string, batch_records bigint, schema_validation string, "
         "failed_columns array<string>, table_records bigint",
     )
+
+
+def table_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Columns of any table that refer to columns of another, found from their values."""
+    return column_references({name: feeds.feed(spark, feeds_dir, name) for name in LINKED_TABLES})

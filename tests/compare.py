@@ -15,6 +15,7 @@ FEED_TABLES = (
     "order_feed_typed",
     "lake_files",
     "expected_columns",
+    "events",
 )
 
 

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
+from layerworks.operators.drift import DriftGate, drift, value_counts
+from layerworks.operators.references import column_references
 from layerworks.operators.restatement import DailySales
+from layerworks.operators.running_profile import RunningProfile
 from layerworks.operators.upsert import upsert_customers
 from layerworks.plans import incremental_jobs as jobs
 from layerworks.plans import incremental_jobs_sql as ref
@@ -15,7 +20,8 @@ from layerworks.sources import fs, tables
 from layerworks.sources.files import describe_table, list_table_files
 from layerworks.streaming import read_landing
 from layerworks.streaming.alerts import LateLineAlerts
-from tests.compare import assert_same_bag
+from layerworks.streaming.sessions import UserSessions
+from tests.compare import assert_same_bag, duckdb_rows
 from tests.conftest import data_root
 
 CASES = {
@@ -150,3 +156,89 @@ def test_counts_catch_up_after_a_stop_between_the_two_writes(spark, scratch_dir)
     alerts.update(land("c", 0.5, 4))
     got = sorted((r["landed_date"].day, r["delay_hours"], r["late_on_date"]) for r in alerts.read(spark).collect())
     assert got == [(3, 48.0, 3)] * 3 + [(4, 72.0, 1)] + [(5, 96.0, 2)] * 2
+
+
+def test_merged_profiles_come_close_to_exact_ones(spark):
+    feeds_dir = os.path.join(data_root(), "sf0.001")
+    columns, exact = duckdb_rows(feeds_dir, ref.TABLE_PROFILE_SQL)
+    got = {(r["landed_month"], r["column_name"]): r.asDict() for r in jobs.running_table_profile(spark, feeds_dir).collect()}
+    assert len(got) == len(exact)
+    for row in (dict(zip(columns, r)) for r in exact):
+        mine = got[row["landed_month"], row["column_name"]]
+        assert all(mine[c] == row[c] for c in ("total_records", "null_count"))
+        assert abs(mine["distinct_count"] - row["distinct_count"]) <= 0.05 * row["distinct_count"]
+        assert (mine["median"] is None) == (row["median"] is None)
+
+
+def test_a_merged_median_has_half_of_the_values_on_either_side(spark, scratch_dir):
+    profiles = RunningProfile(f"{scratch_dir}/profiles")
+    parts = {date(2024, m, 1): spark.range(20_000 * m).selectExpr(f"pow(id % 7919, {m}) AS x", "CAST(NULL AS int) AS y") for m in (1, 2, 3)}
+    for period in (3, 1, 2, 1):
+        profiles.add(parts[date(2024, period, 1)], date(2024, period, 1), ["x", "y"], ["x", "y"])
+    for r in profiles.read(spark).collect():
+        rows = [df for period, df in parts.items() if period <= r["period"]]
+        values = sorted(x[0] for df in rows for x in df.select("x").collect())
+        assert r["total_records"] == len(values)
+        if r["column_name"] == "x":
+            assert max(sum(v < r["median"] for v in values), sum(v > r["median"] for v in values)) <= 0.51 * len(values)
+        else:
+            assert r["median"] is None and r["null_count"] == len(values) and r["distinct_count"] == 0
+
+
+def test_drift_equals_the_distance_of_plain_distributions(spark):
+    rng = random.Random(4)
+
+    def rows(shift, n):
+        return [(rng.choice(["a", "b", None, "c"][: 2 + shift]), rng.choice([None, rng.gauss(shift, 3), -1e6, 0.0, -0.0])) for _ in range(n)]
+
+    old, new = rows(0, 300), rows(2, 170)
+    counts = [value_counts(spark.createDataFrame(r, "k string, v double"), ["k"], ["v"]) for r in (new, old)]
+    got = drift(*counts, ["k"], ["v"])
+    shares = [Counter(k for k, _ in r) for r in (new, old)]
+    assert got["k"] == pytest.approx(sum(abs(shares[0][k] / 170 - shares[1][k] / 300) for k in {*shares[0], *shares[1]}) / 2)
+    values = [[v for _, v in r if v is not None] for r in (new, old)]
+    gaps = [abs(sum(x <= v for x in values[0]) / len(values[0]) - sum(x <= v for x in values[1]) / len(values[1])) for v in values[0] + values[1]]
+    assert got["v"] == pytest.approx(max(gaps))
+
+
+def test_refused_batches_leave_the_table_as_it_is(spark, scratch_dir):
+    gate = DriftGate(f"{scratch_dir}/table", f"{scratch_dir}/counts", ["k"], ["v"])
+
+    def batch(*values):
+        return spark.createDataFrame([(k, float(v)) for k, v in values], "k string, v double")
+
+    usual, odd = batch(("a", 1), ("b", 2), ("a", 3)), batch(("c", 90), ("c", 91))
+    assert gate.offer(usual, "1") == ({"k": None, "v": None}, True)
+    assert gate.offer(odd, "2") == ({"k": 1.0, "v": 1.0}, False)
+    assert gate.offer(usual, "3") == ({"k": 0.0, "v": 0.0}, True)
+    gate.offer(usual, "3")
+    assert tables.read_table(spark, gate.table_path).count() == 6
+
+
+def test_sessions_are_corrected_by_late_events(spark, scratch_dir):
+    start = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    stored = UserSessions(f"{scratch_dir}/sessions")
+    schema = "event_id bigint, ts timestamp, user_id bigint, event_type string"
+
+    def arrive(name, *events):
+        rows = [(i, None if h is None else start + timedelta(hours=h), user, kind) for i, h, user, kind in events]
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/in/{name}")
+        stored.update(read_landing(spark, f"{scratch_dir}/in/*", spark.createDataFrame([], schema).schema))
+        return sorted(((r["session_start"] - datetime(2024, 3, 1)).total_seconds() / 3600, r["total_events"], r["purchases"]) for r in stored.read(spark).where("user_id = 1").collect())
+
+    assert arrive("a", (1, 0, 1, "view"), (2, 8, 1, "purchase"), (3, 0, 2, "view"), (4, None, 1, "view")) == [(0, 1, 0), (8, 1, 1)]
+    assert arrive("b", (2, 8, 1, "purchase"), (5, 14, 1, "view"), (6, 1, None, "view")) == [(0, 1, 0), (8, 1, 1), (14, 1, 0)]
+    assert arrive("c", (7, 4, 1, "purchase")) == [(0, 3, 2), (14, 1, 0)]
+    weeks = [(100 + i, 5.5 * i, 3, "view") for i in range(100)]
+    arrive("d", *weeks)
+    assert [(r["total_events"]) for r in stored.read(spark).where("user_id = 3").collect()] == [100]
+
+
+def test_references_equal_those_of_plain_sets(spark):
+    nan = float("nan")
+    a = spark.createDataFrame([(1, "x", 1.5), (2, "y", nan), (3, None, -0.0), (3, "1", 1e300)], "id bigint, name string, part double")
+    b = spark.createDataFrame([(1.0, 3, "x "), (2.0, 2, "y"), (3.0, 1, "1"), (0.0, 0, "x"), (nan, None, None)], "num double, small int, text string")
+    got = {(r["column_name"], r["referred_column"]): (r["distinct_values"], r["shared_values"]) for r in column_references({"a": a, "b": b}).collect()}
+    assert got == {("id", "num"): (3, 3), ("id", "small"): (3, 3), ("name", "text"): (3, 3)}
+    some = {(r["column_name"], r["referred_column"]) for r in column_references({"a": a, "b": b}, 0.3).collect()}
+    assert ("part", "num") in some and ("text", "name") in some and ("name", "num") not in some
