@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerworks.llm.hash_counts import bucket_shift, frequent_bits, frequent_hashes
 from layerworks.llm.lineage import checkpointed
 from layerworks.llm.tokenizing import gather
 from layerworks.llm.words import Words, byte_table, mix, text_chunks
@@ -33,14 +34,8 @@ _IS_BREAK = bytes(b in _BREAKS for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
-#: Fingerprints that a task gathers before it counts them, and phrases before it adds them up.
-GATHERED = 2_000_000
+#: Phrases that a task gathers before it adds them up.
 PHRASES = 600_000
-#: Text per bucket of fingerprints, in bytes; a task adds up one bucket at a time.
-BUCKET_BYTES = 8 << 20
-#: Most bits of the table of frequent fingerprints (128 MB), and the size of its segments.
-MOST_BITS = 1 << 30
-SEGMENT_BITS = 1 << 20
 
 
 class Grams:
@@ -95,58 +90,10 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Grams]:
         yield Grams(texts, batch.column("lang").to_pylist())
 
 
-class Frequent:
-    """Which fingerprints may be frequent: one bit for each remainder."""
+def _fingerprints(widths: tuple[int, ...], parts):
+    """Fingerprints of the given widths; with ``parts``, only of n-grams whose word pairs are all in it."""
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
-
-    def holds(self, prints: np.ndarray) -> np.ndarray:
-        at = prints & np.uint64(8 * len(self.bits) - 1)
-        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def frequent_bits(counts: DataFrame) -> Frequent:
-    """The table of bits for the fingerprints of ``counts``; it has about 16 bits for each, up to ``MOST_BITS``."""
-    size = min(MOST_BITS, max(SEGMENT_BITS, 1 << (16 * counts.count()).bit_length()))
-
-    def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
-        for batch in batches:
-            place = batch.column("place").to_numpy()
-            for s in np.unique(place // SEGMENT_BITS).tolist():
-                bits = held.setdefault(s, np.zeros(SEGMENT_BITS, dtype=bool))
-                bits[place[place // SEGMENT_BITS == s] % SEGMENT_BITS] = True
-        for s, bits in held.items():
-            packed = np.packbits(bits, bitorder="little").tobytes()
-            yield pa.RecordBatch.from_pylist([{"segment": s, "bits": packed}])
-
-    place = F.col("print").bitwiseAND(F.lit(size - 1))
-    places = counts.select(place.alias("place")).repartition(F.floor(F.col("place") / SEGMENT_BITS))
-    bits = np.zeros(size // 8, dtype=np.uint8)
-    for r in places.mapInArrow(segments, "segment bigint, bits binary").toLocalIterator():
-        at = r["segment"] * SEGMENT_BITS // 8
-        bits[at : at + SEGMENT_BITS // 8] = np.frombuffer(r["bits"], dtype=np.uint8)
-    return Frequent(bits)
-
-
-def _counter(widths: tuple[int, ...], shift: int, parts):
-    """Count fingerprints of the given widths; with ``parts``, only of n-grams whose word pairs are all in it.
-
-    Fingerprints with equal leading bits leave as one row: a bucket, and the sorted fingerprints with
-    their counts as little-endian integers.
-    """
-
-    def sent(held: list[np.ndarray]) -> pa.RecordBatch:
-        prints, counts = np.unique(np.concatenate(held), return_counts=True)
-        bucket = (prints >> np.uint64(shift)).astype(np.int64) if shift < 64 else np.zeros(len(prints), dtype=np.int64)
-        first = np.flatnonzero(np.diff(bucket, prepend=-1))
-        ends = np.append(first[1:], len(prints)).tolist()
-        cells = [[a[i:j].tobytes() for i, j in zip(first.tolist(), ends)] for a in (prints, counts.astype("<i8"))]
-        return pa.RecordBatch.from_arrays([pa.array(bucket[first]), *(pa.array(c, pa.binary()) for c in cells)], ["bucket", "prints", "counts"])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for grams in _chunks(batches):
             good = None
             if parts is not None:
@@ -156,37 +103,11 @@ def _counter(widths: tuple[int, ...], shift: int, parts):
                 good = np.cumsum(good)
             for width in widths:
                 at, prints = grams.fingerprints(width)
-                if good is not None:
-                    prints = prints[good[at + width - 1] - good[at] == width - 1]
-                held.append(prints)
-                size += len(prints)
-            if size >= GATHERED:
-                yield sent(held)
-                held, size = [], 0
-        if size:
-            yield sent(held)
-
-    return run
-
-
-def _adder(least: int):
-    """Add up the counts of a bucket's fingerprints and keep those that reach ``least``."""
-
-    def run(bucket: pa.Table) -> pa.Table:
-        prints, counts = (np.frombuffer(b"".join(bucket.column(n).to_pylist()), dtype="<i8") for n in ("prints", "counts"))
-        order = np.argsort(prints)
-        prints = prints[order]
-        first = np.flatnonzero(np.concatenate(([True], prints[1:] != prints[:-1])))
-        return pa.table({"print": prints[first][np.add.reduceat(counts[order], first) >= least]})
+                yield prints if good is None else prints[good[at + width - 1] - good[at] == width - 1]
 
     return run
 
 
-def _frequent(docs: DataFrame, widths: tuple[int, ...], least: int, shift: int, parts=None) -> DataFrame:
-    packed = docs.mapInArrow(_counter(widths, shift, parts), "bucket bigint, prints binary, counts binary")
-    return checkpointed(packed.groupBy("bucket").applyInArrow(_adder(least), "print bigint"))
-
-
 def _phrase_counter(frequent):
     """Occurrences of the phrases whose fingerprints are frequent, grouped by their words; and all words, as phrase ''."""
 
@@ -240,11 +161,10 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     A row with the empty phrase and no words holds all words of the language.
     """
     context = docs.sparkSession.sparkContext
-    size = docs.agg(F.sum(F.octet_length("text")).alias("size")).first()["size"] or 0
-    shift = 64 - min(40, (size // BUCKET_BYTES).bit_length())
-    short = _frequent(docs, (1, 2), least, shift)
+    shift = bucket_shift(docs)
+    short = frequent_hashes(docs, _fingerprints((1, 2), None), least, shift)
     pairs = context.broadcast(frequent_bits(short))
-    long = _frequent(docs, tuple(range(3, LONGEST + 1)), least, shift, pairs)
+    long = frequent_hashes(docs, _fingerprints(tuple(range(3, LONGEST + 1)), pairs), least, shift)
     found = context.broadcast(frequent_bits(short.unionByName(long)))
     counts = docs.mapInArrow(_phrase_counter(found), "lang string, words int, phrase string, n bigint")
     counts = counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))

@@ -5,13 +5,16 @@ They are long enough to stay similar when words change.  Content gives short pie
 a word pair's hash is the smallest of its neighbourhood, so a passage inside a paragraph is divided
 alike wherever it stands.  Its ends can share a piece with what surrounds it and stay outside.
 
-Paragraphs whose MinHash bands collide with others are all compared by the exact Jaccard similarity of
-their word n-grams, and so are pieces; those that reach ``SIMILARITY`` are linked, and what is linked forms a
-component.  The first of a component (by document id, then place) stays.  Where repeated pieces and
+A first scan finds the MinHash bands that several paragraphs share, a second the paragraphs with such a
+band.  Equal ones are a class; classes whose bands collide are all compared by the exact Jaccard
+similarity of their word n-grams, and so are pieces.  Those that reach ``SIMILARITY`` are linked, and
+what is linked forms a component.  The first of a component (by document id, then place) stays.  Where repeated pieces and
 paragraphs overlap, the shortest decides, so a piece that occurs first inside a later paragraph
-stays.  Neighbouring repeats are joined, and runs of at least ``MIN_WORDS`` words are passages.
+stays.  Neighbouring repeats are joined, also across a short gap (an edited word and the rest of its
+piece) if they repeat the same place in the same order.  Runs of at least ``MIN_WORDS`` words are
+passages.
 
-Every colliding paragraph is compared with the first one of its band.  NULL and empty texts have no
+NULL and empty texts have no
 paragraphs; documents without an id are left out, and ids must be distinct whole numbers.
 """
 
@@ -26,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerworks.llm.hash_counts import bucket_shift, frequent_bits, frequent_hashes
 from layerworks.llm.lineage import checkpointed
 from layerworks.llm.similarity_join import PERCENT, linked_sets, rows_by_key
 from layerworks.llm.words import SPACED_LOWER, Words, mix, shingles, text_chunks
@@ -35,11 +39,10 @@ SIMILARITY = PERCENT / 100
 RECALL = 0.99
 NEIGHBOURS = 5
 MIN_WORDS = 20
-#: Kinds of paragraphs; a place is a first word times ``KINDS`` plus the kind.
+#: Longest gap between repeats of one place, in words, and by how many words its two sides may differ.
+GAP = 24
+SHIFT = 2
 PIECE, LINE, BLOCK = range(3)
-KINDS = 3
-#: Paragraphs whose bands a task combines before it sends them.
-PACK = 1 << 17
 
 
 def bands_for(similarity: float, recall: float) -> int:
@@ -81,7 +84,7 @@ def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             kept &= (starts > words.first[text]) | (ends < words.first[text + 1])
         found.append((starts[kept], ends[kept], np.full(kept.sum(), kind)))
     starts, ends, kinds = map(np.concatenate, zip(*found))
-    order = np.argsort(starts * KINDS + kinds, kind="stable")
+    order = np.lexsort((kinds, starts))
     return starts[order], ends[order], kinds[order]
 
 
@@ -103,143 +106,111 @@ def _band_keys(words: Words, starts: np.ndarray, ends: np.ndarray, kinds: np.nda
     )
 
 
-_PLACED = "band bigint, doc bigint, place bigint, first_doc bigint, first_place bigint"
-
-
-def _collisions(bands: int):
-    """Places of paragraphs by band; a band met before in the task names its first place."""
-
-    def flush(parts: list[tuple]) -> pa.RecordBatch:
-        doc, at = (np.repeat(np.concatenate([p[i] for p in parts]), bands) for i in (0, 1))
-        band = np.concatenate([p[2] for p in parts], axis=1).T.ravel().view(np.int64)
-        order = np.argsort(band, kind="stable")
-        new = np.ones(len(band), dtype=bool)
-        new[order[1:]] = band[order[1:]] != band[order[:-1]]
-        first = np.empty(len(band), dtype=np.int64)
-        first[order] = order[np.flatnonzero(new[order])][np.cumsum(new[order]) - 1]
-        # Bands of one paragraph that lead to the same first place need one link.
-        target = np.where(new, -1, first // bands).reshape(-1, bands)
-        sent = np.ones(target.shape, dtype=bool)
-        for b in range(1, bands):
-            sent[:, b] = (target[:, b] < 0) | (target[:, b, None] != target[:, :b]).all(axis=1)
-        sent = sent.ravel()
-        hidden = new[sent]
-        columns = [
-            pa.array(np.where(new, band, mix((doc + at).view(np.uint64)).view(np.int64))[sent]),
-            pa.array(doc[sent]),
-            pa.array(at[sent]),
-            pa.array(doc[first][sent], mask=hidden),
-            pa.array(at[first][sent], mask=hidden),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["band", "doc", "place", "first_doc", "first_place"])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, parts = 0, []
+def _bands(bands: int):
+    """The band keys of every paragraph."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for _, texts in text_chunks(batches, "text"):
+            words = Words(texts, SPACED_LOWER)
+            found = paragraphs(words)
+            if len(found[0]):
+                yield from _band_keys(words, *found, bands)
+
+    return run
+
+
+def _classes(words: Words, starts: np.ndarray, ends: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Class and distinct n-grams of each paragraph; equal sets are one class."""
+    grams, begin = _grams(words, kinds)
+    sets = [np.unique(grams[a : z - WIDTH + 1]).view(np.int64) for a, z in zip((starts + begin).tolist(), (ends + begin).tolist())]
+    sums = np.fromiter((x.sum() for x in sets), dtype=np.int64, count=len(sets))
+    return (mix(sums.view(np.uint64)) >> np.uint64(1)).astype(np.int64), sets
+
+
+def _shared_paragraphs(bands: int, repeated):
+    """Extent and class of the paragraphs with a repeated band; a task sends a class's repeated bands once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for rows, texts in text_chunks(batches, "text"):
             words = Words(texts, SPACED_LOWER)
             starts, ends, kinds = paragraphs(words)
-            if len(starts):
-                text = np.searchsorted(words.first, starts, side="right") - 1
-                ids = rows.column("doc_id").to_numpy()[text]
-                places = (starts - words.first[text]) * KINDS + kinds
-                parts.append((ids, places, _band_keys(words, starts, ends, kinds, bands)))
-                held += len(starts)
-            if held >= PACK:
-                yield flush(parts)
-                held, parts = 0, []
-        if parts:
-            yield flush(parts)
-
-    return scan
-
-
-def _first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every place of a band to its first; rows come sorted by band, then place."""
-    last = None
-    for batch in batches:
-        band, doc, at = (batch.column(i).to_numpy() for i in range(3))
-        known = batch.column("first_doc").is_valid().to_numpy(zero_copy_only=False)
-        linked = pa.Table.from_batches([batch.filter(pa.array(known))]).select(["doc", "place", "first_doc", "first_place"])
-        band, doc, at = band[~known], doc[~known], at[~known]
-        if last is not None and len(band):
-            band, doc, at = np.append(last[0], band), np.append(last[1], doc), np.append(last[2], at)
-        if len(band):
-            new = np.concatenate(([True], band[1:] != band[:-1]))
-            first = np.flatnonzero(new)[np.cumsum(new) - 1]
-            last = band[-1], doc[first[-1]], at[first[-1]]
-            rest = ~new
-            found = pa.table(
-                {"doc": doc[rest], "place": at[rest], "first_doc": doc[first][rest], "first_place": at[first][rest]}
+            if not len(starts):
+                continue
+            keys = _band_keys(words, starts, ends, kinds, bands)
+            again = repeated.value.holds(keys)
+            shared = again.any(axis=0)
+            starts, ends, kinds, keys, again = starts[shared], ends[shared], kinds[shared], keys[:, shared], again[:, shared]
+            classes, _ = _classes(words, starts, ends, kinds)
+            text = np.searchsorted(words.first, starts, side="right") - 1
+            raw = np.frombuffer(words.raw, dtype=np.uint8)
+            letters = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
+            offset = letters[words.text_at[text]]
+            sent = []
+            for i, own in enumerate(classes.tolist()):
+                sent.append(None if own in seen else keys[again[:, i], i].view(np.int64))
+                seen.add(own)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column("doc_id").take(pa.array(text)),
+                    pa.array((starts - words.first[text]).astype(np.int32)),
+                    pa.array((ends - starts).astype(np.int32)),
+                    pa.array((letters[words.starts[starts]] - offset).astype(np.int32)),
+                    pa.array((letters[words.ends[ends - 1]] - offset).astype(np.int32)),
+                    pa.array(classes),
+                    pa.array(sent, pa.list_(pa.int64())),
+                ],
+                ["doc", "at", "words", "start", "end", "class", "bands"],
             )
-            linked = pa.concat_tables([linked, found])
-        yield from linked.combine_chunks().to_batches()
-
-
-def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Extent and class of the paragraphs at the wanted places of each text; a task sends a class's n-grams once."""
-    seen: set[int] = set()
-    for rows, texts in text_chunks(batches, "text"):
-        words = Words(texts, SPACED_LOWER)
-        starts, ends, kinds = paragraphs(words)
-        wanted = rows.column("places")
-        counts = wanted.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        text = np.repeat(np.arange(len(texts)), counts)
-        places = wanted.flatten().to_numpy()
-        found = np.searchsorted(starts * KINDS + kinds, words.first[text] * KINDS + places)
-        begin, end = starts[found], ends[found]
-        grams, shift = _grams(words, kinds[found])
-        raw = np.frombuffer(words.raw, dtype=np.uint8)
-        letters = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
-        offset = letters[words.text_at[text]]
-        sets = [np.unique(grams[a : z - WIDTH + 1]).view(np.int64) for a, z in zip((begin + shift).tolist(), (end + shift).tolist())]
-        classes = [int(mix(x.sum(keepdims=True).view(np.uint64))[0]) >> 1 for x in sets]
-        stored = []
-        for own, grams_of in zip(classes, sets):
-            stored.append(None if own in seen else grams_of)
-            seen.add(own)
-        yield pa.RecordBatch.from_arrays(
-            [
-                rows.column("doc_id").take(pa.array(text)),
-                pa.array(places),
-                pa.array((end - begin).astype(np.int32)),
-                pa.array(letters[words.starts[begin]] - offset),
-                pa.array(letters[words.ends[end - 1]] - offset),
-                pa.array(classes, pa.int64()),
-                pa.array(stored, pa.list_(pa.int64())),
-            ],
-            ["doc", "place", "words", "start", "end", "class", "grams"],
-        )
+
+    return run
+
+
+def _class_grams(bands: int, repeated, wanted):
+    """N-grams of the wanted classes; a task sends each once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for _, texts in text_chunks(batches, "text"):
+            words = Words(texts, SPACED_LOWER)
+            found = paragraphs(words)
+            if not len(found[0]):
+                continue
+            shared = repeated.value.holds(_band_keys(words, *found, bands)).any(axis=0)
+            classes, sets = _classes(words, *(x[shared] for x in found))
+            new = []
+            for i in np.flatnonzero(wanted.value.holds(classes.view(np.uint64))).tolist():
+                if classes[i] not in seen:
+                    seen.add(classes[i])
+                    new.append(i)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(classes[new]), pa.array([sets[i] for i in new], pa.list_(pa.int64()))], ["class", "grams"]
+            )
+
+    return run
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """Paragraphs that occur more than once: doc, at (first word), words, start, end (characters), component, kept."""
+    """Paragraphs that occur more than once: doc, at (first word), words, start, end (characters), component, kept,
+    and where the component's first one stands (first_doc, first_at)."""
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    links = checkpointed(
-        docs.mapInArrow(_collisions(bands_for(SIMILARITY, RECALL)), _PLACED)
-        .repartition("band")
-        .sortWithinPartitions("band", "doc", "place")
-        .mapInArrow(_first_places, "doc bigint, place bigint, first_doc bigint, first_place bigint")
-        .distinct()
-    )
-    places = links.select("doc", "place").unionByName(links.select(F.col("first_doc").alias("doc"), F.col("first_place").alias("place")))
-    wanted = places.distinct().groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list("place").alias("places"))
+    context = docs.sparkSession.sparkContext
+    bands = bands_for(SIMILARITY, RECALL)
+    repeated = context.broadcast(frequent_bits(frequent_hashes(docs.select("text"), _bands(bands), 2, bucket_shift(docs))))
     sets = checkpointed(
-        docs.join(wanted, "doc_id")
-        .select("doc_id", "text", "places")
-        .mapInArrow(
-            _paragraph_sets, "doc bigint, place bigint, words int, start bigint, end bigint, class bigint, grams array<bigint>"
+        docs.mapInArrow(
+            _shared_paragraphs(bands, repeated), "doc bigint, at int, words int, start int, end int, class bigint, bands array<bigint>"
         )
     )
-    # Equal paragraphs are one class.  Bands only name the first place they collide with, so all classes
-    # that collide with another one are compared with each other.
-    own = sets.select("doc", "place", F.col("class").alias("a"))
-    other = sets.select(F.col("doc").alias("first_doc"), F.col("place").alias("first_place"), F.col("class").alias("b"))
-    differ = links.join(own, ["doc", "place"]).join(other, ["first_doc", "first_place"]).where("a <> b")
-    colliding = differ.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    grams = sets.where("grams is not null").join(colliding, "class", "left_semi").groupBy("class").agg(F.first("grams").alias("grams"))
-    placed = sets.drop("grams").join(linked_sets(checkpointed(grams)), "class", "left")
-    at = F.floor(F.col("place") / KINDS).cast("int").alias("at")
-    placed = placed.select("doc", at, "words", "start", "end", F.coalesce("grp", "class").alias("component"))
+    # Classes that share a band with another class are compared; the others only repeat themselves.
+    banded = sets.where("bands is not null").select(F.explode("bands").alias("band"), "class").distinct()
+    several = banded.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    colliding = checkpointed(banded.join(several, "band", "left_semi").select("class").distinct())
+    wanted = context.broadcast(frequent_bits(colliding))
+    grams = docs.select("text").mapInArrow(_class_grams(bands, repeated, wanted), "class bigint, grams array<bigint>")
+    grams = grams.join(colliding, "class", "left_semi").groupBy("class").agg(F.first("grams").alias("grams"))
+    placed = sets.drop("bands").join(linked_sets(checkpointed(grams)), "class", "left")
+    placed = placed.select("doc", "at", "words", "start", "end", F.coalesce("grp", "class").alias("component"))
     # A line and the block around it can be one component; only what lies beyond its first place repeats it.
     first = placed.groupBy("component").agg(
         F.min(F.struct("doc", "at", "words")).alias("first"), F.max(F.struct("doc", "at")).alias("last")
@@ -247,10 +218,28 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     beyond = lambda doc, at: (doc > F.col("first.doc")) | (at >= F.col("first.at") + F.col("first.words"))
     return (
         placed.join(first.where(beyond(F.col("last.doc"), F.col("last.at"))), "component")
-        .select("doc", "at", "words", "start", "end", "component", (~beyond(F.col("doc"), F.col("at"))).alias("kept"))
+        .select(
+            "doc", "at", "words", "start", "end", "component", (~beyond(F.col("doc"), F.col("at"))).alias("kept"),
+            F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at"),
+        )
     )
 
 
+def _continues(passage: list[tuple], part: tuple, low: int) -> bool:
+    """Whether a part follows a passage at once, or after a gap that the repeated text has too.
+
+    The gap must be no longer than what matches beside it, and nearly as long on both sides.
+    """
+    (_, end, before), (start, stop, row) = passage[-1], part
+    gap = start - end
+    if gap == 0:
+        return True
+    if gap > GAP or before["first_doc"] != row["first_doc"] or before["kept"] != row["kept"]:
+        return False
+    there = (row["first_at"] + start + low - row["at"]) - (before["first_at"] + end + low - before["at"])
+    return there >= 0 and abs(there - gap) <= SHIFT and gap <= stop - start + sum(z - a for a, z, _ in passage)
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the repeated paragraphs of each document, which come sorted by it."""
     for doc, rows in rows_by_key(batches, "doc"):
@@ -265,7 +254,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(a, z, rows[held[a]]) for a, z in zip(cuts[:-1].tolist(), cuts[1:].tolist()) if held[a] >= 0]
         passages: list[list[tuple]] = []
         for part in parts:
-            if passages and passages[-1][-1][1] == part[0]:
+            if passages and _continues(passages[-1], part, low):
                 passages[-1].append(part)
             else:
                 passages.append([part])

@@ -94,6 +94,20 @@ def test_passages_of_sixty_words_are_found_inside_other_text(spark):
     assert all(cut[d] == t if d % 10 == 0 or d > 4999 or d < 100 else len(cut[d]) < len(t) for d, t in rows)
 
 
+def test_edited_passages_are_found_inside_long_lines(spark):
+    rows = []
+    for p in range(40):
+        passage = prose(3000 + p, 60)
+        for k, text in enumerate((passage, edited(passage, [5 + (p * 7) % 50]))):
+            rows.append((2 * p + k, f"{prose(4000 + 2 * p + k, 70)} {text} {prose(5000 + 2 * p + k, 70)}"))
+    rows += [(1000 + p, prose(6000 + p, 200)) for p in range(40)]
+    found = repeated_passages.repeated_passages(frame(spark, rows)).where("removed").collect()
+    assert all(r["doc_id"] % 2 and r["doc_id"] < 80 for r in found)
+    assert all(68 <= r["first_word"] and r["first_word"] + r["n_words"] <= 132 for r in found)
+    assert len({r["doc_id"] for r in found}) >= 36
+    assert sum(r["n_words"] for r in found) >= 0.65 * 40 * 60
+
+
 def test_paragraphs_do_not_depend_on_the_texts_beside():
     def spans(texts, wanted):
         words = Words([t.encode() for t in texts], SPACED_LOWER)
