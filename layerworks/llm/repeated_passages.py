@@ -5,17 +5,16 @@ They are long enough to stay similar when words change.  Content gives short pie
 a word pair's hash is the smallest of its neighbourhood, so a passage inside a paragraph is divided
 alike wherever it stands.  Its ends can share a piece with what surrounds it and stay outside.
 
-A first scan finds the MinHash bands that several paragraphs share, a second the paragraphs with such a
-band.  Equal ones are a class; classes whose bands collide are all compared by the exact Jaccard
-similarity of their word n-grams, and so are pieces.  Those that reach ``SIMILARITY`` are linked, and
-what is linked forms a component.  The first of a component (by document id, then place) stays.  Where repeated pieces and
-paragraphs overlap, the shortest decides, so a piece that occurs first inside a later paragraph
-stays.  Neighbouring repeats are joined, also across a short gap (an edited word and the rest of its
-piece) if they repeat the same place in the same order.  Runs of at least ``MIN_WORDS`` words are
-passages.
-
-NULL and empty texts have no
-paragraphs; documents without an id are left out, and ids must be distinct whole numbers.
+Equal paragraphs are a class.  A first scan finds the classes and MinHash bands that occur more than
+once.  Classes whose bands collide are all compared by the exact Jaccard similarity of their word
+n-grams.  Those that reach ``SIMILARITY`` are linked, and what is linked forms a component.  The first
+of a component (by document id, then place) stays.  Where repeated pieces and paragraphs overlap, the
+shortest decides, so a piece that occurs first inside a later paragraph stays.  Neighbouring repeats
+are joined, also across a short gap (an edited word and the rest of its piece) if they repeat the same
+place in the same order.  Runs of at least ``MIN_WORDS`` words are passages.
+
+NULL and empty texts have no paragraphs; documents without an id are left out, and ids must be
+distinct whole numbers.
 """
 
 from __future__ import annotations
@@ -39,6 +38,10 @@ SIMILARITY = PERCENT / 100
 RECALL = 0.99
 NEIGHBOURS = 5
 MIN_WORDS = 20
+#: A smaller set of n-grams reaches the similarity with its equals only.
+LEAST_GRAMS = math.ceil(SIMILARITY / (1 - SIMILARITY) - 1e-9)
+#: Classes that a task remembers as sent before it starts anew.
+REMEMBERED = 1 << 19
 #: Longest gap between repeats of one place, in words, and by how many words its two sides may differ.
 GAP = 24
 SHIFT = 2
@@ -106,8 +109,16 @@ def _band_keys(words: Words, starts: np.ndarray, ends: np.ndarray, kinds: np.nda
     )
 
 
-def _bands(bands: int):
-    """The band keys of every paragraph."""
+def _classes(words: Words, starts: np.ndarray, ends: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Class of each paragraph: equal for equal runs of n-grams, whatever their order."""
+    grams, begin = _grams(words, kinds)
+    total = np.zeros(len(grams) + 1, dtype=np.uint64)
+    np.cumsum(mix(grams), out=total[1:])
+    return mix(total[ends + begin - WIDTH + 1] - total[starts + begin]) >> np.uint64(1)
+
+
+def _keys(bands: int):
+    """The band keys and the class of every paragraph."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, texts in text_chunks(batches, "text"):
@@ -115,77 +126,83 @@ def _bands(bands: int):
             found = paragraphs(words)
             if len(found[0]):
                 yield from _band_keys(words, *found, bands)
+                yield mix(_classes(words, *found))
 
     return run
 
 
-def _classes(words: Words, starts: np.ndarray, ends: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Class and distinct n-grams of each paragraph; equal sets are one class."""
-    grams, begin = _grams(words, kinds)
-    sets = [np.unique(grams[a : z - WIDTH + 1]).view(np.int64) for a, z in zip((starts + begin).tolist(), (ends + begin).tolist())]
-    sums = np.fromiter((x.sum() for x in sets), dtype=np.int64, count=len(sets))
-    return (mix(sums.view(np.uint64)) >> np.uint64(1)).astype(np.int64), sets
+def _class_bands(bands: int, repeated):
+    """Repeated bands of the classes that can be similar to another one; a task seldom sends a class twice."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for _, texts in text_chunks(batches, "text"):
+            words = Words(texts, SPACED_LOWER)
+            found = paragraphs(words)
+            found = [x[found[1] - found[0] - WIDTH + 1 >= LEAST_GRAMS] for x in found]
+            if not len(found[0]):
+                continue
+            classes, first = np.unique(_classes(words, *found), return_index=True)
+            new = [i for i, c in enumerate(classes.tolist()) if c not in seen]
+            classes, first = classes[new], first[new]
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            seen.update(classes.tolist())
+            keys = _band_keys(words, *found, bands)[:, first]
+            band, at = np.nonzero(repeated.value.holds(keys))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[band, at].view(np.int64)), pa.array(classes[at].view(np.int64))], ["band", "class"])
+
+    return run
 
-def _shared_paragraphs(bands: int, repeated):
-    """Extent and class of the paragraphs with a repeated band; a task sends a class's repeated bands once."""
+
+def _class_grams(wanted):
+    """Distinct n-grams of the wanted classes; a task sends each class once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for rows, texts in text_chunks(batches, "text"):
+        for _, texts in text_chunks(batches, "text"):
             words = Words(texts, SPACED_LOWER)
             starts, ends, kinds = paragraphs(words)
             if not len(starts):
                 continue
-            keys = _band_keys(words, starts, ends, kinds, bands)
-            again = repeated.value.holds(keys)
-            shared = again.any(axis=0)
-            starts, ends, kinds, keys, again = starts[shared], ends[shared], kinds[shared], keys[:, shared], again[:, shared]
-            classes, _ = _classes(words, starts, ends, kinds)
-            text = np.searchsorted(words.first, starts, side="right") - 1
-            raw = np.frombuffer(words.raw, dtype=np.uint8)
-            letters = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
-            offset = letters[words.text_at[text]]
-            sent = []
-            for i, own in enumerate(classes.tolist()):
-                sent.append(None if own in seen else keys[again[:, i], i].view(np.int64))
-                seen.add(own)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("doc_id").take(pa.array(text)),
-                    pa.array((starts - words.first[text]).astype(np.int32)),
-                    pa.array((ends - starts).astype(np.int32)),
-                    pa.array((letters[words.starts[starts]] - offset).astype(np.int32)),
-                    pa.array((letters[words.ends[ends - 1]] - offset).astype(np.int32)),
-                    pa.array(classes),
-                    pa.array(sent, pa.list_(pa.int64())),
-                ],
-                ["doc", "at", "words", "start", "end", "class", "bands"],
-            )
+            classes, first = np.unique(_classes(words, starts, ends, kinds), return_index=True)
+            held = wanted.value.holds(classes)
+            classes, first = classes[held].view(np.int64), first[held]
+            new = [i for i, c in enumerate(classes.tolist()) if c not in seen]
+            seen.update(classes[new].tolist())
+            grams, begin = _grams(words, kinds[first[new]])
+            spans = zip((starts[first[new]] + begin).tolist(), (ends[first[new]] + begin - WIDTH + 1).tolist())
+            sets = [np.unique(grams[a:z]).view(np.int64) for a, z in spans]
+            yield pa.RecordBatch.from_arrays([pa.array(classes[new]), pa.array(sets, pa.list_(pa.int64()))], ["class", "grams"])
 
     return run
 
 
-def _class_grams(bands: int, repeated, wanted):
-    """N-grams of the wanted classes; a task sends each once."""
+def _occurrences(repeated, linked):
+    """Place and extent of the paragraphs that occur again or are similar to another."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for _, texts in text_chunks(batches, "text"):
+        for rows, texts in text_chunks(batches, "text"):
             words = Words(texts, SPACED_LOWER)
-            found = paragraphs(words)
-            if not len(found[0]):
+            starts, ends, kinds = paragraphs(words)
+            if not len(starts):
                 continue
-            shared = repeated.value.holds(_band_keys(words, *found, bands)).any(axis=0)
-            classes, sets = _classes(words, *(x[shared] for x in found))
-            new = []
-            for i in np.flatnonzero(wanted.value.holds(classes.view(np.uint64))).tolist():
-                if classes[i] not in seen:
-                    seen.add(classes[i])
-                    new.append(i)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(classes[new]), pa.array([sets[i] for i in new], pa.list_(pa.int64()))], ["class", "grams"]
-            )
+            classes = _classes(words, starts, ends, kinds)
+            held = repeated.value.holds(mix(classes)) | linked.value.holds(classes)
+            starts, ends, classes = starts[held], ends[held], classes[held]
+            text = np.searchsorted(words.first, starts, side="right") - 1
+            raw = np.frombuffer(words.raw, dtype=np.uint8)
+            letters = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
+            offset = letters[words.text_at[text]]
+            columns = [
+                starts - words.first[text],
+                ends - starts,
+                letters[words.starts[starts]] - offset,
+                letters[words.ends[ends - 1]] - offset,
+                classes.view(np.int64),
+            ]
+            ids = rows.column("doc_id").take(pa.array(text))
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc", "at", "words", "start", "end", "class"])
 
     return run
 
@@ -194,23 +211,22 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """Paragraphs that occur more than once: doc, at (first word), words, start, end (characters), component, kept,
     and where the component's first one stands (first_doc, first_at)."""
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    context = docs.sparkSession.sparkContext
+    texts, context = docs.select("text"), docs.sparkSession.sparkContext
     bands = bands_for(SIMILARITY, RECALL)
-    repeated = context.broadcast(frequent_bits(frequent_hashes(docs.select("text"), _bands(bands), 2, bucket_shift(docs))))
-    sets = checkpointed(
-        docs.mapInArrow(
-            _shared_paragraphs(bands, repeated), "doc bigint, at int, words int, start int, end int, class bigint, bands array<bigint>"
-        )
-    )
+    repeated = context.broadcast(frequent_bits(frequent_hashes(texts, _keys(bands), 2, bucket_shift(docs))))
     # Classes that share a band with another class are compared; the others only repeat themselves.
-    banded = sets.where("bands is not null").select(F.explode("bands").alias("band"), "class").distinct()
-    several = banded.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    colliding = checkpointed(banded.join(several, "band", "left_semi").select("class").distinct())
-    wanted = context.broadcast(frequent_bits(colliding))
-    grams = docs.select("text").mapInArrow(_class_grams(bands, repeated, wanted), "class bigint, grams array<bigint>")
+    banded = texts.mapInArrow(_class_bands(bands, repeated), "band bigint, class bigint")
+    several = F.min("class").alias("low"), F.max("class").alias("high")
+    banded = checkpointed(banded)
+    shared = banded.groupBy("band").agg(*several).where("low < high")
+    colliding = checkpointed(banded.join(shared, "band", "left_semi").select("class").distinct())
+    grams = texts.mapInArrow(_class_grams(context.broadcast(frequent_bits(colliding))), "class bigint, grams array<bigint>")
     grams = grams.join(colliding, "class", "left_semi").groupBy("class").agg(F.first("grams").alias("grams"))
-    placed = sets.drop("bands").join(linked_sets(checkpointed(grams)), "class", "left")
-    placed = placed.select("doc", "at", "words", "start", "end", F.coalesce("grp", "class").alias("component"))
+    linked = checkpointed(linked_sets(checkpointed(grams)))
+    found = _occurrences(repeated, context.broadcast(frequent_bits(linked.select("class"))))
+    sets = docs.mapInArrow(found, "doc bigint, at bigint, words bigint, start bigint, end bigint, class bigint")
+    placed = sets.join(linked, "class", "left")
+    placed = checkpointed(placed.select("doc", "at", "words", "start", "end", F.coalesce("grp", "class").alias("component")))
     # A line and the block around it can be one component; only what lies beyond its first place repeats it.
     first = placed.groupBy("component").agg(
         F.min(F.struct("doc", "at", "words")).alias("first"), F.max(F.struct("doc", "at")).alias("last")
