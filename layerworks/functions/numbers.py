@@ -50,13 +50,26 @@ def money_cast(c: Column, dtype: DataType | None = None) -> Column:
     return c.try_cast(MONEY_TYPE)
 
 
+def _whole_of_exponent(text: Column) -> Column:
+    """Whole part of a number written with an exponent, found by moving the point in its digits."""
+    part = lambda i: F.regexp_extract(text, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\z", i)
+    written = F.concat(part(2), part(3))
+    digits = F.regexp_replace(written, "^0+", "")
+    # Digits before the point once it is moved; an exponent beyond int leaves nothing or too much.
+    exponent = F.coalesce(part(4).try_cast("int"), F.when(part(4).startswith("-"), F.lit(-(10**9))).otherwise(F.lit(10**9)))
+    before = F.length(part(2)).cast("bigint") + exponent - (F.length(written) - F.length(digits))
+    size = F.least(F.greatest(before, F.lit(1)), F.lit(10)).cast("int")
+    whole = F.concat(part(1), F.substring(F.rpad(digits, 10, "0"), F.lit(1), size)).try_cast("bigint").try_cast("int")
+    return F.when((digits == "") | (before <= 0), F.lit(0)).when(before <= 10, whole)
+
+
 def quantity_cast(c: Column, dtype: DataType | None = None) -> Column:
     """Raw quantity to int, truncating toward zero; junk or values outside int range give NULL."""
     if _is_text(dtype):
         text = number_text(c)
         # Cut the fraction as text: a long one would round up in any decimal type.
         whole = F.regexp_replace(text, r"^([+-]?)([0-9]*)(\.[0-9]*)?\z", "$10$2").try_cast("int")
-        return F.when(text.rlike("[eE]"), text.try_cast(_QUANTITY_STAGING_TYPE).try_cast("int")).otherwise(whole)
+        return F.when(text.rlike("[eE]"), _whole_of_exponent(text)).otherwise(whole)
     if isinstance(dtype, NumericType) and dtype.typeName() in ("double", "float"):
         return F.when(~F.isnan(c), c.try_cast(_QUANTITY_STAGING_TYPE).try_cast("int"))
     return c.try_cast("int")

@@ -253,3 +253,13 @@ def test_line_breaks_offsets_and_long_fractions(spark):
     assert tuple(got[1])[1:] == (0, False, None)
     texts = spark.createDataFrame([(t,) for t in ("-.5", "+7.9", "1e2", "3000000000", "-2.999", "5.")], "q string")
     assert [r[0] for r in texts.select(fn.quantity_cast(texts["q"])).collect()] == [0, 7, 100, None, -2, 5]
+
+
+def test_quantities_with_exponents_are_truncated_as_written(spark):
+    cases = {
+        "0.9999999999999999999e0": 0, "9.9999999999999999999e0": 9, "-1.9999999999999999999E+0": -1, "12345.678e-2": 123, "00012e1": 120,
+        "0e99999999999": 0, "1e99999999999": None, "1e-99999999999": 0, ".5e1": 5, "5.e0": 5, "2147483647e0": 2147483647,
+        "2147483648e0": None, "-2147483648e0": -2147483648, "1e10": None, "0.000000001e9": 1, "99e-2": 0,
+    }
+    texts = spark.createDataFrame([(t,) for t in cases], "q string")
+    assert {r[0]: r[1] for r in texts.select("q", fn.quantity_cast(texts["q"])).collect()} == cases

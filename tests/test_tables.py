@@ -225,3 +225,11 @@ def test_rewrites_keep_date_folders(spark, scratch_dir):
     zorder_table(spark, path, ["id"])
     folders = {n for n in os.listdir(path) if n.startswith("date_partition=")}
     assert len(folders) == 3 and bag(read_table(spark, path)) == before
+
+
+def test_tables_with_map_columns_can_be_clustered(spark, scratch_dir):
+    path = f"{scratch_dir}/maps"
+    rows = spark.range(50).selectExpr("id", "map('k', id) AS m", "array(map('k', id)) AS nested")
+    append_evolve(rows, path)
+    zorder_table(spark, path, ["id"])
+    assert sorted(r["m"]["k"] for r in read_table(spark, path).collect()) == list(range(50))
