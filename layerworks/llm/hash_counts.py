@@ -82,9 +82,9 @@ def frequent_hashes(docs: DataFrame, hashes: Callable[[Iterable[pa.RecordBatch]]
     return checkpointed(packed.groupBy("bucket").applyInArrow(_adder(least), "hash bigint"))
 
 
-def frequent_bits(hashes: DataFrame) -> Frequent:
-    """The table of bits for a column of hashes; it has about 16 bits for each, up to ``MOST_BITS``."""
-    size = min(MOST_BITS, max(SEGMENT_BITS, 1 << (16 * hashes.count()).bit_length()))
+def frequent_bits(hashes: DataFrame, bits_each: int = 16) -> Frequent:
+    """The table of bits for a column of hashes; it has at least ``bits_each`` for each, up to ``MOST_BITS`` in all."""
+    size = min(MOST_BITS, max(SEGMENT_BITS, 1 << (bits_each * hashes.count()).bit_length()))
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}

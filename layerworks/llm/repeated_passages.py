@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerworks.llm.hash_counts import bucket_shift, frequent_bits, frequent_hashes
-from layerworks.llm.lineage import checkpointed
+from layerworks.llm.lineage import checkpointed, stored
 from layerworks.llm.similarity_join import PERCENT, linked_sets, rows_by_key
 from layerworks.llm.words import SPACED_LOWER, Words, mix, shingles, text_chunks
 
@@ -217,16 +217,16 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     # Classes that share a band with another class are compared; the others only repeat themselves.
     banded = texts.mapInArrow(_class_bands(bands, repeated), "band bigint, class bigint")
     several = F.min("class").alias("low"), F.max("class").alias("high")
-    banded = checkpointed(banded)
+    banded = stored(banded)
     shared = banded.groupBy("band").agg(*several).where("low < high")
     colliding = checkpointed(banded.join(shared, "band", "left_semi").select("class").distinct())
-    grams = texts.mapInArrow(_class_grams(context.broadcast(frequent_bits(colliding))), "class bigint, grams array<bigint>")
+    grams = texts.mapInArrow(_class_grams(context.broadcast(frequent_bits(colliding, 64))), "class bigint, grams array<bigint>")
     grams = grams.join(colliding, "class", "left_semi").groupBy("class").agg(F.first("grams").alias("grams"))
-    linked = checkpointed(linked_sets(checkpointed(grams)))
+    linked = checkpointed(linked_sets(stored(grams)))
     found = _occurrences(repeated, context.broadcast(frequent_bits(linked.select("class"))))
     sets = docs.mapInArrow(found, "doc bigint, at bigint, words bigint, start bigint, end bigint, class bigint")
     placed = sets.join(linked, "class", "left")
-    placed = checkpointed(placed.select("doc", "at", "words", "start", "end", F.coalesce("grp", "class").alias("component")))
+    placed = stored(placed.select("doc", "at", "words", "start", "end", F.coalesce("grp", "class").alias("component")))
     # A line and the block around it can be one component; only what lies beyond its first place repeats it.
     first = placed.groupBy("component").agg(
         F.min(F.struct("doc", "at", "words")).alias("first"), F.max(F.struct("doc", "at")).alias("last")
