@@ -1,8 +1,10 @@
 """Writes, maintenance and listings on small tables built in a scratch folder (values made up)."""
 
 import datetime as dt
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -233,3 +235,10 @@ def test_tables_with_map_columns_can_be_clustered(spark, scratch_dir):
     append_evolve(rows, path)
     zorder_table(spark, path, ["id"])
     assert sorted(r["m"]["k"] for r in read_table(spark, path).collect()) == list(range(50))
+
+
+def test_a_large_file_can_be_read_by_many_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    append_evolve(spark.range(800_000).selectExpr("uuid() AS u").coalesce(1), path)
+    (file,) = glob.glob(f"{path}/part-*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1
