@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from layerworks.operators import listing
+from layerworks.operators import listing, maintenance
 from layerworks.operators.maintenance import column_statistics, compact_table, expired_copies, optimize_table, retired_copies, zorder_table
 from layerworks.sources import fs
 from layerworks.sources.files import list_table_files
@@ -242,3 +242,14 @@ def test_a_large_file_can_be_read_by_many_tasks(spark, scratch_dir):
     append_evolve(spark.range(800_000).selectExpr("uuid() AS u").coalesce(1), path)
     (file,) = glob.glob(f"{path}/part-*.parquet")
     assert pq.ParquetFile(file).num_row_groups > 1
+
+
+@pytest.mark.parametrize("cluster_by", [["id"]])
+def test_statistics_do_not_pass_through_the_rewrite(spark, scratch_dir, monkeypatch, cluster_by):
+    path = os.path.join(scratch_dir, "t")
+    append_evolve(spark.range(100).selectExpr("id", "string(id) AS s").repartition(4), path)
+    results, replace = [], maintenance._staged_replace
+    monkeypatch.setattr(maintenance, "_staged_replace", lambda *a, **k: results.append(replace(*a, **k)) or results[-1])
+    stats = {r["column_name"]: r for r in optimize_table(spark, path, cluster_by).collect()}
+    assert [set(r.metrics) for r in results] == [{"rows"}]
+    assert stats["id"]["total_records"] == 100 and stats["id"]["max_value"] == "99"
