@@ -244,7 +244,7 @@ def test_a_large_file_can_be_read_by_many_tasks(spark, scratch_dir):
     assert pq.ParquetFile(file).num_row_groups > 1
 
 
-@pytest.mark.parametrize("cluster_by", [["id"]])
+@pytest.mark.parametrize("cluster_by", [["id"], None])
 def test_statistics_do_not_pass_through_the_rewrite(spark, scratch_dir, monkeypatch, cluster_by):
     path = os.path.join(scratch_dir, "t")
     append_evolve(spark.range(100).selectExpr("id", "string(id) AS s").repartition(4), path)
