@@ -69,7 +69,10 @@ def quantity_cast(c: Column, dtype: DataType | None = None) -> Column:
         text = number_text(c)
         # Cut the fraction as text: a long one would round up in any decimal type.
         whole = F.regexp_replace(text, r"^([+-]?)([0-9]*)(\.[0-9]*)?\z", "$10$2").try_cast("int")
-        return F.when(text.rlike("[eE]"), _whole_of_exponent(text)).otherwise(whole)
+        # Exponents are rare and their code is long.  Within a lambda it stays out of the method that
+        # Spark generates for all columns, which the JVM would else find too long to compile.
+        moved = F.transform(F.array(text), _whole_of_exponent)[0]
+        return F.when(text.rlike("[eE]"), moved).otherwise(whole)
     if isinstance(dtype, NumericType) and dtype.typeName() in ("double", "float"):
         return F.when(~F.isnan(c), c.try_cast(_QUANTITY_STAGING_TYPE).try_cast("int"))
     return c.try_cast("int")

@@ -1,6 +1,7 @@
 """Cleaning rules, marts and quality checks on small rows built here (all values made up)."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -263,3 +264,11 @@ def test_quantities_with_exponents_are_truncated_as_written(spark):
     }
     texts = spark.createDataFrame([(t,) for t in cases], "q string")
     assert {r[0]: r[1] for r in texts.select("q", fn.quantity_cast(texts["q"])).collect()} == cases
+
+
+def test_cleaning_makes_methods_that_the_jvm_compiles(spark):
+    names = ("order_id", "customer_id", "product_name", "product_category", "unit_price", "quantity", "order_date", "order_timestamp", "order_status")
+    lines = spark.range(1).selectExpr(*[f"string(id) AS {n}" for n in names])
+    plan = clean_sales(lines, dt.datetime(2024, 1, 1))._jdf.queryExecution().executedPlan()
+    code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(plan)
+    assert all(int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", code))
