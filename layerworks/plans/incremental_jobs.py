@@ -5,6 +5,7 @@ A feed is worked through by landing period, oldest first, as scheduled runs woul
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from datetime import date
 
@@ -18,17 +19,26 @@ from layerworks.operators.restatement import DailySales
 from layerworks.operators.running_profile import RunningProfile
 from layerworks.operators.upsert import upsert_customers
 from layerworks.plans import feeds, layers
-from layerworks.sources.tables import Lake, read_table
+from layerworks.sources import fs
+from layerworks.sources.tables import Lake, read_table, work_root
 
 
+_PERIOD = "_landed_period"
 SALES_NUMBERS = ("unit_price", "quantity", "total_amount")
 
 
 def landed_periods(feed: DataFrame, unit: str) -> Iterator[tuple[date, DataFrame]]:
-    """The rows of each UTC landing period (``month``, ``quarter``, ...) that has some, oldest first, with its first day."""
-    first_day = F.trunc(utc_date(F.col("landed_at")), unit)
-    for day in sorted(r[0] for r in feed.select(first_day).distinct().collect()):
-        yield day, feed.where(first_day == F.lit(day))
+    """The rows of each UTC landing period (``month``, ``quarter``, ...) that has some, oldest first, with its first day.
+
+    The feed is read once and kept in a folder per period, so a period's rows are found without the others.
+    """
+    spark = feed.sparkSession
+    kept = f"{work_root(spark)}/landed-{uuid.uuid4().hex[:12]}"
+    dated = feed.withColumn(_PERIOD, F.trunc(utc_date(F.col("landed_at")), unit))
+    dated.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD).parquet(kept)
+    folders = [c for c in fs.children(spark, kept) if f"{_PERIOD}=" in c]
+    for day, folder in sorted((date.fromisoformat(c.rsplit("=", 1)[1]), c) for c in folders):
+        yield day, spark.read.schema(feed.schema).parquet(folder)
 
 
 def daily_sales_restatement(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -242,3 +242,11 @@ def test_references_equal_those_of_plain_sets(spark):
     assert got == {("id", "num"): (3, 3), ("id", "small"): (3, 3), ("name", "text"): (3, 3)}
     some = {(r["column_name"], r["referred_column"]) for r in column_references({"a": a, "b": b}, 0.3).collect()}
     assert ("part", "num") in some and ("text", "name") in some and ("name", "num") not in some
+
+
+def test_a_landed_period_is_read_without_the_others(spark):
+    feed = spark.range(60).selectExpr("id", "timestamp_seconds(1700000000 + id * 86400) AS landed_at")
+    periods = [(day, lines.count(), set(lines.inputFiles())) for day, lines in jobs.landed_periods(feed, "month")]
+    assert [(day, n) for day, n, _ in periods] == [(date(2023, 11, 1), 17), (date(2023, 12, 1), 31), (date(2024, 1, 1), 12)]
+    files = [f for _, _, some in periods for f in some]
+    assert files and len(files) == len(set(files))
