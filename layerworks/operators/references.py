@@ -6,12 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, NumericType, StringType
 
 from layerworks.operators.quality import union_all
 
 #: Share of a column's distinct values that must occur in the column it refers to.
 LEAST_COVERAGE = 0.9
+_WORD = 63
 
 
 def comparable(c: Column, kind: DataType) -> Column:
@@ -21,8 +22,10 @@ def comparable(c: Column, kind: DataType) -> Column:
     """
     if isinstance(kind, StringType):
         return F.concat(F.lit("text "), c)
+    if isinstance(kind, IntegralType):
+        return F.concat(F.lit("number "), c.cast("string"))
     exact = c.try_cast("decimal(38,18)")
-    plain = F.regexp_replace(exact.cast("string"), r"\.?0+$", "")
+    plain = F.rtrim(F.rtrim(exact.cast("string"), F.lit("0")), F.lit("."))
     plain = F.when(exact == 0, F.lit("0")).otherwise(plain)
     if isinstance(kind, (DoubleType, FloatType)):
         number = c.cast("double")
@@ -45,15 +48,20 @@ def column_references(tables: Mapping[str, DataFrame], least: float = LEAST_COVE
         for f in df.schema.fields:
             if isinstance(f.dataType, (NumericType, StringType)):
                 value = comparable(F.col(f"`{f.name}`"), f.dataType)
-                cells.append(F.struct(F.lit(len(names)).alias("tag"), value.alias("value")))
+                cells.append((len(names), value.alias("value")))
                 names.append((len(names), table, f.name))
         if cells:
-            parts.append(df.select(F.inline(F.array(*cells))))
+            parts.append((df, cells))
     schema = "tag int, table_name string, column_name string"
     spark = next(iter(tables.values())).sparkSession
     columns = spark.createDataFrame(names, schema)
-    values = union_all(parts).where("value is not null").groupBy("value").agg(F.collect_set("tag").alias("tags"))
-    sets = values.groupBy(F.array_sort("tags").alias("tags")).agg(F.count(F.lit(1)).alias("n"))
+    # The columns a value occurs in are the bits of whole numbers, which Spark merges in place.
+    words = [f"_w{i}" for i in range(-(-len(names) // _WORD))]
+    mark = lambda tag: [F.lit(1 << tag % _WORD if tag // _WORD == i else 0).cast("long").alias(w) for i, w in enumerate(words)]
+    marked = [df.select(F.inline(F.array(*[F.struct(*mark(tag), value) for tag, value in cells]))) for df, cells in parts]
+    values = union_all(marked).where("value is not null").groupBy("value").agg(*[F.bit_or(w).alias(w) for w in words])
+    held = [F.when(F.getbit(F.col(words[tag // _WORD]), F.lit(tag % _WORD)) == 1, F.lit(tag)) for tag, _, _ in names]
+    sets = values.groupBy(*words).agg(F.count(F.lit(1)).alias("n")).select(F.array_compact(F.array(*held)).alias("tags"), "n")
     pairs = sets.select(F.explode("tags").alias("tag"), "tags", "n").select("tag", F.explode("tags").alias("other"), "n")
     shared = pairs.groupBy("tag", "other").agg(F.sum("n").alias("shared_values"))
     sizes = shared.where("tag = other").select("tag", F.col("shared_values").alias("distinct_values"))

@@ -250,3 +250,11 @@ def test_a_landed_period_is_read_without_the_others(spark):
     assert [(day, n) for day, n, _ in periods] == [(date(2023, 11, 1), 17), (date(2023, 12, 1), 31), (date(2024, 1, 1), 12)]
     files = [f for _, _, some in periods for f in some]
     assert files and len(files) == len(set(files))
+
+
+def test_values_in_many_columns_are_merged_in_place(spark):
+    wide = spark.range(20).selectExpr(*[f"id + {1000 * i} AS c{i}" for i in range(70)])
+    found = column_references({"wide": wide, "keys": spark.range(69_000, 69_020).toDF("k")})
+    pairs = {(r["table_name"], r["column_name"], r["referred_column"], r["shared_values"]) for r in found.collect()}
+    assert pairs == {("wide", "c69", "k", 20), ("keys", "k", "c69", 20)}
+    assert "ObjectHashAggregate" not in found._jdf.queryExecution().toString()
