@@ -253,3 +253,17 @@ def test_statistics_do_not_pass_through_the_rewrite(spark, scratch_dir, monkeypa
     stats = {r["column_name"]: r for r in optimize_table(spark, path, cluster_by).collect()}
     assert [set(r.metrics) for r in results] == [{"rows"}]
     assert stats["id"]["total_records"] == 100 and stats["id"]["max_value"] == "99"
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clustering_takes_its_sample_without_sorting_in_each_task(spark, monkeypatch):
+    frame = type(spark.range(1))
+    collected, collect = [], frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: collected.append(df) or collect(df))
+    bounds = maintenance._boundaries(spark.range(0, 100_000, 1, 50), ["id"], 16)["id"]
+    (sample,) = collected
+    assert "TakeOrdered" not in _plan(sample) and sample.count() < 2 * 16 * 40
+    assert len(bounds) == 15 and 25_000 < bounds[7] < 75_000
