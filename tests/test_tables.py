@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from layerworks.operators import listing, maintenance
 from layerworks.operators.maintenance import column_statistics, compact_table, expired_copies, optimize_table, retired_copies, zorder_table
+from layerworks.operators.marts import unmatched_sales
 from layerworks.sources import fs
 from layerworks.sources.files import list_table_files
 from layerworks.sources.tables import (
@@ -267,3 +268,10 @@ def test_clustering_takes_its_sample_without_sorting_in_each_task(spark, monkeyp
     (sample,) = collected
     assert "TakeOrdered" not in _plan(sample) and sample.count() < 2 * 16 * 40
     assert len(bounds) == 15 and 25_000 < bounds[7] < 75_000
+
+
+def test_unmatched_sales_are_found_without_sorting_them(spark):
+    sales = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), (None, 3)], "customer_id string, n int")
+    lost = unmatched_sales(sales, spark.createDataFrame([("a",), ("a",), (None,)], "customer_id string"))
+    assert "ShuffledHashJoin" in _plan(lost) and "Sort " not in _plan(lost)
+    assert sorted(r["n"] for r in lost.collect()) == [2, 3, 3]
