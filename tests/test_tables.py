@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from layerworks.operators import listing, maintenance
 from layerworks.operators.maintenance import column_statistics, compact_table, expired_copies, optimize_table, retired_copies, zorder_table
 from layerworks.operators.marts import unmatched_sales
+from layerworks.operators.quality import duplicate_groups
 from layerworks.sources import fs
 from layerworks.sources.files import list_table_files
 from layerworks.sources.tables import (
@@ -270,6 +271,16 @@ def test_clustering_takes_its_sample_without_sorting_in_each_task(spark, monkeyp
     assert len(bounds) == 15 and 25_000 < bounds[7] < 75_000
 
 
+def test_rows_are_dealt_out_before_they_are_grouped(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("a", -0.0), ("a", 0.0), (None, None), (None, None), ("b", None)], "s string, d double")
+    groups = duplicate_groups(rows)
+    plan = _plan(groups)
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate(") and plan.count("Exchange") == 2
+    assert groups.first()[0] == 3
+    mapped = spark.range(6).selectExpr("map('k', id % 2) AS m")
+    assert duplicate_groups(mapped).first()[0] == 2
+
+
 def test_unmatched_sales_are_found_without_sorting_them(spark):
     sales = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), (None, 3)], "customer_id string, n int")
     lost = unmatched_sales(sales, spark.createDataFrame([("a",), ("a",), (None,)], "customer_id string"))
