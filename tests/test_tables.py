@@ -12,7 +12,7 @@ from layerworks.operators import listing, maintenance
 from layerworks.operators.maintenance import column_statistics, compact_table, expired_copies, optimize_table, retired_copies, zorder_table
 from layerworks.operators.marts import unmatched_sales
 from layerworks.operators.quality import duplicate_groups
-from layerworks.sources import fs
+from layerworks.sources import fs, tables
 from layerworks.sources.files import list_table_files
 from layerworks.sources.tables import (
     SchemaConflict,
@@ -286,3 +286,19 @@ def test_unmatched_sales_are_found_without_sorting_them(spark):
     lost = unmatched_sales(sales, spark.createDataFrame([("a",), ("a",), (None,)], "customer_id string"))
     assert "ShuffledHashJoin" in _plan(lost) and "Sort " not in _plan(lost)
     assert sorted(r["n"] for r in lost.collect()) == [2, 3, 3]
+
+
+def _written_plans(monkeypatch):
+    plans, write = [], tables._write_files
+    monkeypatch.setattr(tables, "_write_files", lambda df, *a, **k: plans.append(_plan(df)) or write(df, *a, **k))
+    return plans
+
+
+def test_compaction_into_many_files_sorts_no_rows(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "t")
+    append_evolve(spark.range(40_000).selectExpr("id", "uuid() AS u").coalesce(1), path, max_records_per_file=500)
+    before, size = bag(read_table(spark, path)), fs.data_bytes(spark, path)
+    plans = _written_plans(monkeypatch)
+    compact_table(spark, path, target_bytes=size // 20)
+    assert "RoundRobin" not in plans[0] and bag(read_table(spark, path)) == before
+    assert 20 <= len(fs.data_file_sizes(spark, path)) <= 21
