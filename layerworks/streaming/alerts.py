@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from layerworks.functions.times import utc_date
 from layerworks.operators.landing import DEFAULT_ALLOWED_DELAY_HOURS, late_order_lines
 from layerworks.sources.tables import land_batch, overwrite_evolve, read_table, stored_schema, table_exists
+from layerworks.streaming.summaries import small_state
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,9 @@ class LateLineAlerts:
             overwrite_evolve(batch, self.counts_path)
 
         writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", f"{self.root}/counting")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        with small_state(spark):
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
 
     def update(self, lines: DataFrame, allowed_delay_hours: float = DEFAULT_ALLOWED_DELAY_HOURS) -> None:
         """One scheduled run: flag what has landed, then count it."""

@@ -8,9 +8,10 @@ table through a staged overwrite, which is idempotent when a micro-batch is repl
 
 from __future__ import annotations
 
+import contextlib
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +19,16 @@ from layerworks.functions.times import utc_date
 from layerworks.operators.cleaning import clean_sales
 from layerworks.operators.marts import PRODUCT_KEYS
 from layerworks.operators.quality import negative_amount, nonpositive_quantity, sales_score
-from layerworks.sources.tables import overwrite_evolve
+from layerworks.sources.tables import overwrite_evolve, session_setting
+
+#: Parts of the state.  It has one small entry per group, and each part costs every micro-batch some files.
+STATE_PARTS = 16
+
+
+def small_state(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """Queries started in this block keep their state in few parts, also after the block."""
+    parts = min(STATE_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return session_setting(spark, "spark.sql.shuffle.partitions", parts)
 
 
 def _start(result: DataFrame, table_path: str, checkpoint: str, finish, available_now: bool) -> StreamingQuery:
@@ -27,7 +37,8 @@ def _start(result: DataFrame, table_path: str, checkpoint: str, finish, availabl
 
     writer = result.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with small_state(result.sparkSession):
+        return writer.start()
 
 
 def stream_product_summary(

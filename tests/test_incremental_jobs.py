@@ -18,7 +18,7 @@ from layerworks.plans import incremental_jobs as jobs
 from layerworks.plans import incremental_jobs_sql as ref
 from layerworks.sources import fs, tables
 from layerworks.sources.files import describe_table, list_table_files
-from layerworks.streaming import read_landing
+from layerworks.streaming import read_landing, stream_product_summary, stream_quality_counts
 from layerworks.streaming.alerts import LateLineAlerts
 from layerworks.streaming.sessions import UserSessions
 from tests.compare import assert_same_bag, duckdb_rows
@@ -258,3 +258,21 @@ def test_values_in_many_columns_are_merged_in_place(spark):
     pairs = {(r["table_name"], r["column_name"], r["referred_column"], r["shared_values"]) for r in found.collect()}
     assert pairs == {("wide", "c69", "k", 20), ("keys", "k", "c69", 20)}
     assert "ObjectHashAggregate" not in found._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("summary", ["quality", "products"])
+def test_a_summary_keeps_its_state_in_few_parts(spark, scratch_dir, summary):
+    feed = spark.read.parquet(os.path.join(data_root(), "sf0.001", "order_feed.parquet"))
+    feed.write.parquet(f"{scratch_dir}/landing")
+    stream = read_landing(spark, f"{scratch_dir}/landing", feed.schema)
+    with tables.session_setting(spark, "spark.sql.shuffle.partitions", 40):
+        if summary == "quality":
+            query = stream_quality_counts(stream, f"{scratch_dir}/t", f"{scratch_dir}/progress")
+        else:
+            query = stream_product_summary(stream, f"{scratch_dir}/t", f"{scratch_dir}/progress", tables.run_time())
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+        query.awaitTermination()
+    parts = [n for n in os.listdir(f"{scratch_dir}/progress/state/0") if n.isdigit()]
+    assert len(parts) == 16
+    counted = "total_records" if summary == "quality" else "total_orders"
+    assert tables.read_table(spark, f"{scratch_dir}/t").selectExpr(f"sum({counted})").first()[0] == feed.count()
