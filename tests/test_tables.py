@@ -302,3 +302,15 @@ def test_compaction_into_many_files_sorts_no_rows(spark, scratch_dir, monkeypatc
     compact_table(spark, path, target_bytes=size // 20)
     assert "RoundRobin" not in plans[0] and bag(read_table(spark, path)) == before
     assert 20 <= len(fs.data_file_sizes(spark, path)) <= 21
+
+
+def test_rows_dealt_out_anew_are_read_in_small_parts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 1024)
+    append_evolve(spark.range(40_000).selectExpr("id", "uuid() AS u").coalesce(1), f"{scratch_dir}/t")
+    monkeypatch.setattr(tables, "DEALT_SPLIT_BYTES", 64 * 1024, raising=False)
+    rows = read_table(spark, f"{scratch_dir}/t").withColumn("task", F.spark_partition_id())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    sized_write(rows, f"{scratch_dir}/dealt", estimated_bytes=1)
+    dealt = read_table(spark, f"{scratch_dir}/dealt")
+    assert dealt.select("task").distinct().count() > 4 and dealt.count() == 40_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
