@@ -314,3 +314,11 @@ def test_rows_dealt_out_anew_are_read_in_small_parts(spark, scratch_dir, monkeyp
     dealt = read_table(spark, f"{scratch_dir}/dealt")
     assert dealt.select("task").distinct().count() > 4 and dealt.count() == 40_000
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_batches_for_a_table_with_folders_are_dealt_out_by_folder(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    for _ in range(2):
+        append_evolve(spark.range(0, 600, 1, 6).selectExpr("id", "id % 3 AS part"), path, partition_by=["part"])
+    assert len(fs.data_file_sizes(spark, path)) == 2 * 3
+    assert sorted(r["id"] for r in read_table(spark, path).collect()) == sorted(2 * list(range(600)))
