@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from layerworks.operators import listing, maintenance
+from layerworks.operators import listing, maintenance, quality
 from layerworks.operators.maintenance import column_statistics, compact_table, expired_copies, optimize_table, retired_copies, zorder_table
 from layerworks.operators.marts import unmatched_sales
-from layerworks.operators.quality import duplicate_groups
+from layerworks.operators.quality import duplicate_groups, profile
 from layerworks.sources import fs, tables
 from layerworks.sources.files import list_table_files
 from layerworks.sources.tables import (
@@ -281,6 +281,20 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark):
     assert duplicate_groups(mapped).first()[0] == 2
 
 
+def test_only_rows_that_may_repeat_are_moved_to_find_duplicates(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_PART_ROWS", 3_000, raising=False)
+    once = spark.range(20_000).selectExpr("cast(id AS string) AS s", "if(id % 2 = 0, NULL, id) AS n", "0.0D AS d", "array(id) AS a")
+    again = once.where("n IS NULL").limit(40).withColumn("d", F.lit(-0.0))
+    other = once.where("n > 19000").withColumn("a", F.array(F.lit(-1).cast("bigint")))  # repeated in some columns only
+    rows = once.unionByName(again).unionByName(again).unionByName(other).localCheckpoint()
+    moved, frame = [], type(rows)
+    deal = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, *a: moved.append(df) or deal(df, *a))
+    found = profile(rows).frame.first()
+    assert (found["duplicate_groups"], found["total_records"], found["null_cells"]) == (40, 20_580, 10_080)
+    assert [f.count() for f in moved if len(f.columns) > 1][0] < 2_000
+
+
 def test_unmatched_sales_are_found_without_sorting_them(spark):
     sales = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), (None, 3)], "customer_id string, n int")
     lost = unmatched_sales(sales, spark.createDataFrame([("a",), ("a",), (None,)], "customer_id string"))
