@@ -295,6 +295,15 @@ def test_only_rows_that_may_repeat_are_moved_to_find_duplicates(spark, monkeypat
     assert [f.count() for f in moved if len(f.columns) > 1][0] < 2_000
 
 
+def test_rows_for_several_folders_are_written_without_sorting_them(spark, scratch_dir, monkeypatch):
+    held, setting = {}, tables.session_setting
+    monkeypatch.setattr(tables, "session_setting", lambda s, key, value: held.update({key: value}) or setting(s, key, value))
+    rows = spark.range(3_000).selectExpr("id", "id % 40 AS folder")
+    append_evolve(rows, f"{scratch_dir}/t", partition_by=["folder"])
+    assert held.get("spark.sql.maxConcurrentOutputFileWriters", 0) > 1
+    assert bag(read_table(spark, f"{scratch_dir}/t").select("id", F.col("folder").cast("bigint"))) == bag(rows)
+
+
 def test_unmatched_sales_are_found_without_sorting_them(spark):
     sales = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), (None, 3)], "customer_id string, n int")
     lost = unmatched_sales(sales, spark.createDataFrame([("a",), ("a",), (None,)], "customer_id string"))
